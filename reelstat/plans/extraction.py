@@ -174,6 +174,43 @@ def movie_table(entities: DataFrame) -> DataFrame:
     )
 
 
+# Entity columns the movie table and the label lookups read.
+SLIM_COLUMNS = [
+    "id",
+    "label",
+    "enwiki_title",
+    "genre",
+    "imdb_id",
+    "rotten_tomatoes_id",
+    "metacritic_id",
+    "main_subject",
+    "filming_location",
+    "director",
+    "cast_member",
+    "series",
+    "publication_date",
+    "based_on",
+    "country_of_origin",
+    "original_language",
+    "box_office",
+    "cost",
+]
+
+
+def slim_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entity columns the movie and label jobs need, parsed once and checkpointed.
+
+    Non-film entities carry little more than an id, a label and perhaps a
+    genre list here, so the copy is a small fraction of the dump; every
+    branch of a job (films, genre labels, details) reads it instead of
+    parsing the dump again.
+    """
+    from reelstat.session import shared_dir
+
+    shared_dir(spark)
+    return parse_entities(read_entity_dump(spark, data_dir)).select(*SLIM_COLUMNS).checkpoint(eager=True)
+
+
 def movies_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-column movie table, computed from the dump without writing."""
     return movie_table(parse_entities(read_entity_dump(spark, data_dir)))
@@ -263,23 +300,26 @@ def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- claim values
 
 
+def _claim_rows(pid: str, amounts: bool):
+    def row(x, i):
+        value = x["amount"] if amounts else x
+        unit = x["unit"] if amounts else F.lit(None).cast("string")
+        return F.struct(
+            F.lit(pid).alias("property"), i.alias("position"), value.alias("value"), unit.alias("unit")
+        )
+
+    return row
+
+
 def claim_values(entities: DataFrame) -> DataFrame:
     """One row per kept claim value: line_id, entity_id, property, position, value, unit."""
-    parts = []
-    for pid, name in PROPERTIES.items():
-        col = F.col(name)
-        if pid in AMOUNT_PROPERTIES:
-            mk = lambda x, i, pid=pid: F.struct(
-                F.lit(pid).alias("property"), i.alias("position"), x["amount"].alias("value"), x["unit"].alias("unit")
-            )
-        else:
-            mk = lambda x, i, pid=pid: F.struct(
-                F.lit(pid).alias("property"), i.alias("position"), x.alias("value"), F.lit(None).cast("string").alias("unit")
-            )
-        parts.append(F.coalesce(F.transform(col, mk), F.array()))
-    return entities.select(
-        "line_id", F.col("id").alias("entity_id"), F.inline(F.concat(*parts))
-    ).select("line_id", "entity_id", "property", "position", "value", "unit")
+    parts = [
+        F.coalesce(F.transform(F.col(name), _claim_rows(pid, pid in AMOUNT_PROPERTIES)), F.array())
+        for pid, name in PROPERTIES.items()
+    ]
+    return entities.select("line_id", F.col("id").alias("entity_id"), F.inline(F.concat(*parts))).select(
+        "line_id", "entity_id", "property", "position", "value", "unit"
+    )
 
 
 def entity_claim_values(spark: SparkSession, data_dir: str) -> DataFrame:

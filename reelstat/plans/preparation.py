@@ -20,8 +20,8 @@ from reelstat.functions.awards import award_columns
 from reelstat.operators.joins import checked_broadcast, one_row
 from reelstat.operators.ranking import dense_codes
 from reelstat.operators.tags import is_frequent_share, restrict_tags, row_tag_counts, tag_shares
-from reelstat.plans.details import details_from_tables
-from reelstat.plans.extraction import genre_lookup, movies_from_dump
+from reelstat.plans.details import cache_from_log, details_from
+from reelstat.plans.extraction import genre_labels, movie_table, slim_entities
 from reelstat.session import run_dir, shared_dir
 from reelstat.sources.files import write_csv, write_ordered_csv
 from reelstat.sources.tables import read_audience_ratings
@@ -103,10 +103,17 @@ def rated_population(movies: DataFrame, ratings: DataFrame, details: DataFrame)
     return joined.where(F.col("audience_average").isNotNull() & F.col("publication_date").isNotNull())
 
 
+def population_and_genres(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The materialized rated population and the genre lookup, from one parse of the dump."""
+    slim = slim_entities(spark, data_dir)
+    movies = movie_table(slim)
+    details = details_from(movies, cache_from_log(spark, data_dir))
+    pop = materialize(rated_population(movies, read_audience_ratings(spark, data_dir), details))
+    return pop, genre_labels(slim)
+
+
 def population_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rated_population(
-        movies_from_dump(spark, data_dir), read_audience_ratings(spark, data_dir), details_from_tables(spark, data_dir)
-    )
+    return population_and_genres(spark, data_dir)[0]
 
 
 def null_profile_of(pop: DataFrame, columns: list[str] = NULL_PROFILE_COLUMNS) -> DataFrame:
@@ -154,7 +161,7 @@ def genre_share_table(pop: DataFrame, genres: DataFrame) -> DataFrame:
 
 def genre_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of all genre occurrences among rated, dated movies."""
-    return genre_share_table(population_from_tables(spark, data_dir), genre_lookup(spark, data_dir))
+    return genre_share_table(*population_and_genres(spark, data_dir))
 
 
 def frequent_genre_labels(pop: DataFrame, genres: DataFrame) -> dict[str, str]:
@@ -208,16 +215,16 @@ def clean_from(pop: DataFrame, genres: DataFrame) -> DataFrame:
 
 def clean_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean movie rows, materialized once for the jobs that branch on them."""
-    pop = materialize(population_from_tables(spark, data_dir))
-    return clean_from(pop, genre_lookup(spark, data_dir))
+    pop, genres = population_and_genres(spark, data_dir)
+    return clean_from(pop, genres)
 
 
 def clean_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean movie rows; writes the null profile (before filling) and the clean table as CSV."""
     out_dir = out_dir or run_dir(spark, "clean_movies")
-    pop = materialize(population_from_tables(spark, data_dir))
+    pop, genres = population_and_genres(spark, data_dir)
     write_ordered_csv(null_profile_of(pop), f"{out_dir}/null_profile", "_pos")
-    clean = materialize(clean_from(pop, genre_lookup(spark, data_dir)))
+    clean = materialize(clean_from(pop, genres))
     write_csv(clean, f"{out_dir}/clean")
     return clean
 
