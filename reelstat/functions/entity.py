@@ -58,11 +58,13 @@ AMOUNT_TYPE = "struct<amount:string,unit:string>"
 
 _STATEMENTS = "array<struct<mainsnak:struct<datavalue:struct<value:string>>>>"
 
+CORRUPT = "_corrupt"
+
 ENTITY_SCHEMA = (
     "id string, labels struct<en:struct<value:string>>, "
     "sitelinks struct<enwiki:struct<title:string>>, claims struct<"
     + ", ".join(f"{pid}: {_STATEMENTS}" for pid in PROPERTIES)
-    + ">"
+    + f">, {CORRUPT} string"
 )
 
 ENTITY_COLUMNS = ["id", "label", "enwiki_title", *PROPERTIES.values()]
@@ -79,8 +81,19 @@ def strip_trailing_comma(line: Column) -> Column:
 
 
 def parse_entity(text: Column) -> Column:
-    """Struct of the declared entity fields; all fields NULL for unreadable text."""
-    return F.from_json(text, ENTITY_SCHEMA)
+    """Struct of the declared entity fields.
+
+    The reader keeps what it could read of a broken line, so ``_corrupt``
+    holds the text of every line it could not read whole: cut-short lines,
+    but also valid lines whose field shapes differ from the declared ones
+    (such as ``"claims": []``). ``is_readable`` tells the two apart.
+    """
+    return F.from_json(text, ENTITY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_readable(e: Column, text: Column) -> Column:
+    """The line is valid JSON: checked in full only for lines the reader flagged."""
+    return F.when(e[CORRUPT].isNull(), F.lit(True)).otherwise(F.try_parse_json(text).isNotNull())
 
 
 OBJECT_FIELDS = "struct<id:string,text:string,time:string,amount:string,unit:string>"

@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 
 def erfc(x: Column) -> Column:
-    """Complementary error function of a double column."""
-    return F.call_function(
-        "reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x.cast("double")
-    ).cast("double")
+    """Complementary error function of a double column; NULL for NULL."""
+    call = F.call_function("reflect", F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x.cast("double"))
+    return F.when(x.isNotNull(), call.cast("double"))
 
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    """Regularized incomplete beta I(x; a, b)."""
-    return F.call_function(
+    """Regularized incomplete beta I(x; a, b); NULL when an argument is NULL."""
+    call = F.call_function(
         "reflect",
         F.lit("org.apache.commons.math3.special.Beta"),
         F.lit("regularizedBeta"),
         x.cast("double"),
         a.cast("double"),
         b.cast("double"),
-    ).cast("double")
+    )
+    return F.when(x.isNotNull() & a.isNotNull() & b.isNotNull(), call.cast("double"))

@@ -18,6 +18,11 @@ from reelstat.operators.joins import one_row
 PAIRS_PER_PASS = 64
 
 
+def _clamp(r: Column) -> Column:
+    """|r| <= 1 against rounding; NULL stays NULL (``greatest`` would skip it)."""
+    return F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+
+
 def correlation_matrix(df: DataFrame, variables: dict[str, Column]) -> DataFrame:
     """x, y, n, r for every ordered pair of ``variables`` (name -> column), x = y included.
 
@@ -86,7 +91,7 @@ def _pairwise_correlations(vals: DataFrame, names: list[str]) -> DataFrame:
                 r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
             else:
                 r = F.when((n >= 2) & (sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
-            r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+            r = _clamp(r)
             for a, b in {(i, j), (j, i)}:
                 rows.append(
                     F.struct(F.lit(names[a]).alias("x"), F.lit(names[b]).alias("y"), n.cast("bigint").alias("n"), r.alias("r"))
@@ -126,16 +131,21 @@ def linear_fits(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
             )
         )
     long = stats.select(F.inline(F.array(*rows)))
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
-    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+    # try_divide throughout: Spark may evaluate shared subexpressions ahead
+    # of the CASE that guards them, and ANSI mode fails a plain division by 0.
+    slope = F.when(F.col("sxx") > 0, F.try_divide(F.col("sxy"), F.col("sxx")))
+    r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = _clamp(r)
     fit = long.select(
         "x", "y", F.col("n").cast("bigint").alias("n"), slope.alias("slope"),
         (F.col("ay") - slope * F.col("ax")).alias("intercept"), r.alias("r"), "sxx", "syy",
     )
     df_t = F.col("n") - 2
     big_n = F.col("n") > 2
-    stderr = F.when(big_n & F.col("r").isNotNull(), F.sqrt((1 - F.col("r") ** 2) * F.col("syy") / F.col("sxx") / df_t))
+    stderr = F.when(
+        big_n & F.col("r").isNotNull(),
+        F.sqrt(F.try_divide(F.try_divide((1 - F.col("r") ** 2) * F.col("syy"), F.col("sxx")), df_t)),
+    )
     pvalue = F.when(
         big_n & F.col("r").isNotNull(),
         F.when(F.abs(F.col("r")) >= 1.0, F.lit(0.0)).otherwise(

@@ -83,14 +83,14 @@ def tag_effects(rows: DataFrame, tag: str, metric: str, tag_name: str | None = N
     n2 = (F.col("_N") - F.col("n_with")).cast("double")
     N = F.col("_N").cast("double")
     u1 = F.col("_rank_sum") - n1 * (n1 + 1) / 2.0
-    sigma = F.sqrt(n1 * n2 / 12.0 * ((N + 1) - F.col("_T") / (N * (N - 1))))
+    sigma = F.sqrt(n1 * n2 / 12.0 * ((N + 1) - F.try_divide(F.col("_T"), N * (N - 1))))
     testable = (n2 > 0) & (sigma > 0)
-    z = F.when(testable, (F.greatest(u1, n1 * n2 - u1) - n1 * n2 / 2.0 - 0.5) / sigma)
+    z = F.when(testable, F.try_divide(F.greatest(u1, n1 * n2 - u1) - n1 * n2 / 2.0 - 0.5, sigma))
     out = per_tag.select(
         F.col("_tag").alias(tag_name),
         F.col("n_with").cast("bigint").alias("n_with"),
         (F.col("_N") - F.col("n_with")).cast("bigint").alias("n_without"),
-        (F.col("_tag_sum") / n1).alias("mean_with"),
+        F.try_divide(F.col("_tag_sum"), n1).alias("mean_with"),
         F.try_divide(F.col("_sum") - F.col("_tag_sum"), n2).alias("mean_without"),
         F.when(n2 > 0, u1).alias("u"),
         z.alias("z"),
@@ -106,5 +106,5 @@ def tag_effects(rows: DataFrame, tag: str, metric: str, tag_name: str | None = N
         F.when(F.col("z").isNotNull(), F.col("u")).alias("u"),
         "z",
         (erfc(F.abs(F.col("z")) / root2) / 2.0).alias("pvalue"),
-        F.least(F.lit(1.0), erfc(F.col("z") / root2)).alias("pvalue_two_sided"),
+        F.when(F.col("z").isNotNull(), F.least(F.lit(1.0), erfc(F.col("z") / root2))).alias("pvalue_two_sided"),
     )

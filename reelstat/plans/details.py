@@ -22,6 +22,38 @@ from reelstat.session import run_dir
 from reelstat.sources.files import write_jsonl, write_parquet
 from reelstat.sources.tables import read_detail_replies
 
+# Reference SQL (DuckDB, over the raw tables as views) for the reply status and
+# the merged cache; the tests compare the Spark jobs with it.
+REPLY_STATUS_SQL = """
+WITH once AS (
+    SELECT request_id, any_value(imdb_id) AS imdb_id, any_value(fetched_at) AS fetched_at, any_value(body) AS body
+    FROM detail_replies GROUP BY request_id
+)
+SELECT request_id, imdb_id, fetched_at,
+    CASE
+        WHEN NOT coalesce(json_valid(body), false) OR json_type(body::JSON) <> 'OBJECT' THEN 'bad_json'
+        WHEN json_extract_string(body, '$.Response') = 'True' THEN 'found'
+        WHEN json_extract_string(body, '$.Response') = 'False'
+             AND json_extract_string(body, '$.Error') = 'Error getting data.' THEN 'not_found'
+        WHEN json_extract_string(body, '$.Error') = 'Request limit reached!' THEN 'quota'
+        ELSE 'error'
+    END AS status
+FROM once
+"""
+
+DETAIL_CACHE_MERGE_SQL = (
+    "WITH s AS ("
+    + REPLY_STATUS_SQL
+    + """), b AS (
+    SELECT s.request_id, s.imdb_id, s.fetched_at, s.status, d.body
+    FROM s JOIN (SELECT DISTINCT request_id, body FROM detail_replies) d USING (request_id)
+    WHERE s.status IN ('found', 'not_found')
+)
+SELECT imdb_id, status, fetched_at, request_id, body FROM b
+QUALIFY row_number() OVER (PARTITION BY imdb_id ORDER BY fetched_at DESC, request_id DESC) = 1
+"""
+)
+
 CACHE_SCHEMA = "imdb_id string, status string, fetched_at timestamp, request_id bigint, body string"
 DETAILS_SCHEMA = "imdb_id string, omdb_genres array<string>, omdb_plot string, omdb_awards string"
 

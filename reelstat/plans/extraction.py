@@ -18,6 +18,7 @@ from reelstat.functions.entity import (
     entity_columns,
     is_content_line,
     is_known_value,
+    is_readable,
     parse_entity,
     resolved_values,
     strip_trailing_comma,
@@ -66,14 +67,15 @@ def parse_entities(dump: DataFrame) -> DataFrame:
 
     Lines that are not JSON objects with an id give no row; repeats are kept.
     """
-    parsed = parse_once(entity_lines(dump), parse_entity(F.col("text")).alias("e"))
-    lists = parsed.where(F.col("e.id").isNotNull()).select("line_id", *entity_columns(F.col("e")))
+    parsed = parse_once(entity_lines(dump), parse_entity(F.col("text")).alias("e"), keep_text=True)
+    readable = parsed.where(F.col("e.id").isNotNull() & is_readable(F.col("e"), F.col("text")))
+    lists = readable.select("line_id", *entity_columns(F.col("e")))
     return lists.select(
         "line_id", "id", "label", "enwiki_title", *[empty_to_null(F.col(c)).alias(c) for c in PROPERTIES.values()]
     )
 
 
-def parse_once(lines: DataFrame, *parsed: F.Column) -> DataFrame:
+def parse_once(lines: DataFrame, *parsed: F.Column, keep_text: bool = False) -> DataFrame:
     """``line_id`` plus the parsed columns, each line parsed exactly once.
 
     Catalyst pushes filters below projections by copying the projected
@@ -81,7 +83,8 @@ def parse_once(lines: DataFrame, *parsed: F.Column) -> DataFrame:
     predicate. A one-row ``inline`` produces the parsed columns instead:
     filters on generated columns stay above it.
     """
-    return lines.select("line_id", F.inline(F.array(F.struct(*parsed))))
+    keep = ["line_id", "text"] if keep_text else ["line_id"]
+    return lines.select(*keep, F.inline(F.array(F.struct(*parsed))))
 
 
 def quarantine_lines(dump: DataFrame) -> DataFrame:

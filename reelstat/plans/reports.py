@@ -72,6 +72,25 @@ def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for the repeated ratings-site ids; NaN reads as NULL.
+DUPLICATE_RATING_KEYS_SQL = """
+WITH r AS (
+    SELECT rotten_tomatoes_id, imdb_id,
+        CASE WHEN isnan(audience_average) THEN NULL ELSE audience_average END AS a1,
+        CASE WHEN isnan(audience_percent) THEN NULL ELSE audience_percent END AS a2,
+        CASE WHEN isnan(audience_ratings) THEN NULL ELSE audience_ratings END AS a3,
+        CASE WHEN isnan(critic_average) THEN NULL ELSE critic_average END AS c1,
+        CASE WHEN isnan(critic_percent) THEN NULL ELSE critic_percent END AS c2
+    FROM audience_ratings
+), per_row AS (
+    SELECT rotten_tomatoes_id, count(*) AS n FROM r
+    GROUP BY rotten_tomatoes_id, imdb_id, a1, a2, a3, c1, c2
+)
+SELECT rotten_tomatoes_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows, count(*) > 1 AS conflicting
+FROM per_row GROUP BY rotten_tomatoes_id HAVING sum(n) >= 2
+"""
+
+
 def duplicate_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings-site ids held by several rows, and whether those rows disagree."""
     ratings = read_audience_ratings(spark, data_dir)
