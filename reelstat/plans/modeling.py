@@ -91,6 +91,13 @@ def knn_of(d: Design, k: int = 10) -> DataFrame:
     return d.valid.select(KEY, "label", F.col("_row").alias("qid")).join(pred, "qid").drop("qid")
 
 
+def approx_knn_of(d: Design, k: int = 10) -> DataFrame:
+    train = d.train.select("x", F.col("label").alias("y"))
+    query = d.valid.select(F.col("_row").alias("qid"), "x")
+    pred = neighbors.approx_knn_predict(train, query, k=k, id_col="qid")
+    return d.valid.select(KEY, "label", F.col("_row").alias("qid")).join(pred, "qid").drop("qid")
+
+
 def svr_of(d: Design) -> DataFrame:
     dims = len(d.names)
     var = d.train.select(F.explode("x").alias("v")).agg(F.var_pop("v")).first()[0] or 1.0
@@ -132,6 +139,11 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid_out(knn_of(design_from_tables(spark, data_dir)))
 
 
+def approx_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation predictions from approximate nearest training movies (random-projection hashing)."""
+    return _valid_out(approx_knn_of(design_from_tables(spark, data_dir)))
+
+
 def svr_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of the RBF-kernel support-vector regressor."""
     return _valid_out(svr_of(design_from_tables(spark, data_dir)))
