@@ -91,9 +91,10 @@ def parse_entity(text: Column) -> Column:
     return F.from_json(text, ENTITY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_readable(e: Column, text: Column) -> Column:
-    """The line is valid JSON: checked in full only for lines the reader flagged."""
-    return F.when(e[CORRUPT].isNull(), F.lit(True)).otherwise(F.try_parse_json(text).isNotNull())
+def is_broken(e: Column, text: Column) -> Column:
+    """The line is not a JSON object; checked in full only for lines the reader flagged."""
+    kind = F.schema_of_variant(F.try_parse_json(text))
+    return F.when(e[CORRUPT].isNull(), F.lit(False)).otherwise(F.coalesce(~kind.startswith("OBJECT"), F.lit(True)))
 
 
 OBJECT_FIELDS = "struct<id:string,text:string,time:string,amount:string,unit:string>"
@@ -145,10 +146,15 @@ def resolved_values(statements: Column) -> Column:
     return F.transform(present, resolve_value)
 
 
+def kept_values(resolved: Column, pid: str) -> Column:
+    """A property's kept values, in claim order, from its resolved values (possibly empty)."""
+    pick = amount_value if pid in AMOUNT_PROPERTIES else text_value
+    return F.filter(F.transform(resolved, pick), lambda x: x.isNotNull())
+
+
 def property_values(statements: Column, pid: str) -> Column:
     """A property's kept values in claim order (possibly empty; see ``empty_to_null``)."""
-    pick = amount_value if pid in AMOUNT_PROPERTIES else text_value
-    return F.filter(F.transform(resolved_values(statements), pick), lambda x: x.isNotNull())
+    return kept_values(resolved_values(statements), pid)
 
 
 def empty_to_null(c: Column) -> Column:

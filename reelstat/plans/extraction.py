@@ -15,16 +15,16 @@ from reelstat.functions.entity import (
     PROPERTIES,
     AMOUNT_PROPERTIES,
     empty_to_null,
-    entity_columns,
+    kept_values,
+    is_broken,
     is_content_line,
     is_known_value,
-    is_readable,
     parse_entity,
     resolved_values,
     strip_trailing_comma,
 )
 from reelstat.operators.joins import checked_broadcast
-from reelstat.session import run_dir
+from reelstat.session import run_dir, shared_dir
 from reelstat.sources.files import write_jsonl, write_parquet
 from reelstat.sources.tables import read_entity_dump
 
@@ -62,19 +62,58 @@ def entity_lines(dump: DataFrame) -> DataFrame:
     )
 
 
-def parse_entities(dump: DataFrame) -> DataFrame:
-    """One row per readable entity line: ``line_id`` and the 31 entity columns.
+def parse_lines(dump: DataFrame) -> DataFrame:
+    """One row per content line: ``line_id``, ``reason`` and the 31 entity columns.
 
-    Lines that are not JSON objects with an id give no row; repeats are kept.
+    Each line is parsed once. ``reason`` is NULL for a clean entity, else the
+    first problem: 'bad_json' (not a JSON object; the full JSON check runs
+    only for the few lines the reader flagged), 'no_id', or 'unknown_value'
+    (a selected property holds a value that is neither a string nor an
+    object with id, text, time or amount). Entity columns of bad_json and
+    no_id lines are not meaningful.
     """
     parsed = parse_once(entity_lines(dump), parse_entity(F.col("text")).alias("e"), keep_text=True)
-    readable = parsed.where(F.col("e.id").isNotNull() & is_readable(F.col("e"), F.col("text")))
-    lists = readable.select("line_id", *entity_columns(F.col("e")))
+    e = F.col("e")
+    # Claim values are resolved once here; the next projection reads them
+    # twice (kept values, unknown shapes) without resolving them again.
+    resolved = parsed.select(
+        "line_id",
+        is_broken(e, F.col("text")).alias("_bad"),
+        e["id"].alias("id"),
+        e["labels"]["en"]["value"].alias("label"),
+        e["sitelinks"]["enwiki"]["title"].alias("enwiki_title"),
+        *[resolved_values(e["claims"][pid]).alias(f"_r{pid}") for pid in PROPERTIES],
+    )
+    unknown = F.lit(False)
+    for pid in PROPERTIES:
+        unknown = unknown | F.coalesce(F.exists(F.col(f"_r{pid}"), lambda r: ~is_known_value(r)), F.lit(False))
+    reason = (
+        F.when(F.col("_bad"), F.lit("bad_json"))
+        .when(F.col("id").isNull(), F.lit("no_id"))
+        .when(unknown, F.lit("unknown_value"))
+    )
+    lists = resolved.select(
+        "line_id",
+        reason.alias("reason"),
+        "id",
+        "label",
+        "enwiki_title",
+        *[kept_values(F.col(f"_r{pid}"), pid).alias(name) for pid, name in PROPERTIES.items()],
+    )
     return lists.select(
-        "line_id", "id", "label", "enwiki_title", *[empty_to_null(F.col(c)).alias(c) for c in PROPERTIES.values()]
+        "line_id", "reason", "id", "label", "enwiki_title",
+        *[empty_to_null(F.col(c)).alias(c) for c in PROPERTIES.values()],
     )
 
 
+def parse_entities(dump: DataFrame) -> DataFrame:
+    """One row per readable entity line: ``line_id`` and the 31 entity columns.
+
+    Lines that are not JSON objects with an id give no row; repeats are kept.
+    """
+    return clean_entities(parse_lines(dump))
+
+
 def parse_once(lines: DataFrame, *parsed: F.Column, keep_text: bool = False) -> DataFrame:
     """``line_id`` plus the parsed columns, each line parsed exactly once.
 
@@ -89,21 +128,16 @@ def parse_once(lines: DataFrame, *parsed: F.Column, keep_text: bool = False) ->
 
 def quarantine_lines(dump: DataFrame) -> DataFrame:
     """Lines with a problem and the first reason: bad_json, no_id, unknown_value."""
-    lines = entity_lines(dump)
-    doc = F.try_parse_json(F.col("text"))
-    checked = parse_once(lines, doc.alias("doc"), parse_entity(F.col("text")).alias("e"))
-    is_object = F.schema_of_variant(F.col("doc")).startswith("OBJECT")
-    id_kind = F.schema_of_variant(F.try_variant_get(F.col("doc"), "$.id", "variant"))
-    unknown = F.lit(False)
-    for pid in PROPERTIES:
-        values = resolved_values(F.col("e.claims")[pid])
-        unknown = unknown | F.coalesce(F.exists(values, lambda r: ~is_known_value(r)), F.lit(False))
-    reason = (
-        F.when(F.col("doc").isNull() | ~is_object, F.lit("bad_json"))
-        .when(F.coalesce(id_kind, F.lit("")) != "STRING", F.lit("no_id"))
-        .when(unknown, F.lit("unknown_value"))
-    )
-    return checked.select("line_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return quarantined(parse_lines(dump))
+
+
+def quarantined(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("reason").isNotNull()).select("line_id", "reason")
+
+
+def clean_entities(lines: DataFrame) -> DataFrame:
+    """The entity rows (``line_id`` and 31 columns) of ``parse_lines`` output."""
+    return lines.where(F.coalesce(~F.col("reason").isin("bad_json", "no_id"), F.lit(True))).drop("reason")
 
 
 def extract_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,12 +147,14 @@ def extract_entities(spark: SparkSession, data_dir: str, out_dir: str | None = N
     the run. Returns the entity table read back from the Parquet output.
     """
     out_dir = out_dir or run_dir(spark, "extract_entities")
-    dump = read_entity_dump(spark, data_dir)
-    entities = parse_entities(dump).drop("line_id")
-    write_parquet(entities, f"{out_dir}/entities-parquet")
+    # One parse feeds the entity table and the quarantine: the parsed lines
+    # are checkpointed, and both outputs read the copy.
+    shared_dir(spark)
+    lines = parse_lines(read_entity_dump(spark, data_dir)).checkpoint(eager=True)
+    write_parquet(clean_entities(lines).drop("line_id"), f"{out_dir}/entities-parquet")
     written = spark.read.parquet(f"{out_dir}/entities-parquet")
     write_jsonl(written, f"{out_dir}/entities-json")
-    write_parquet(quarantine_lines(dump), f"{out_dir}/quarantine")
+    write_parquet(quarantined(lines), f"{out_dir}/quarantine")
     return written
 
 
@@ -208,8 +244,6 @@ def slim_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     branch of a job (films, genre labels, details) reads it instead of
     parsing the dump again.
     """
-    from reelstat.session import shared_dir
-
     shared_dir(spark)
     return parse_entities(read_entity_dump(spark, data_dir)).select(*SLIM_COLUMNS).checkpoint(eager=True)
 
@@ -389,10 +423,15 @@ QUALITY_KINDS = [
 def dump_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-quality problems of the dump per kind, all kinds present."""
     dump = read_entity_dump(spark, data_dir)
-    entities = parse_entities(dump)
-    quarantined = quarantine_lines(dump).groupBy("reason").agg(F.count("*").alias("n")).select(
-        F.col("reason").alias("kind"), "n"
-    )
+    # One parse of the dump, checkpointed, serves every line-level count.
+    shared_dir(spark)
+    lines = parse_lines(dump).select(
+        "line_id", "reason", "id", "label", "imdb_id", "publication_date", "genre"
+    ).checkpoint(eager=True)
+    entities = clean_entities(lines)
+    quarantined = lines.where(F.col("reason").isin("bad_json", "unknown_value")).groupBy("reason").agg(
+        F.count("*").alias("n")
+    ).select(F.col("reason").alias("kind"), "n")
     # Repeats are found by a 256-bit digest and the length of each line, so
     # the shuffle carries fixed-size keys instead of the line text.
     content = dump.where(is_content_line(F.col("line")))
