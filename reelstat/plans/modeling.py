@@ -211,3 +211,41 @@ def pca_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned boosted trees on 17 principal components against the same model on all features."""
     rows = pca_boosted_of(design_from_tables(spark, data_dir))
     return spark.createDataFrame(rows, "variant string, r2 double")
+
+
+# ---------------------------------------------------------------- tuning
+
+
+def tune_of(d: Design, seed: int = 0, parallelism: int = 8):
+    """Grid search on the training rows, then the best candidate refitted and scored."""
+    from reelstat.models import tuning
+
+    folds = splits.folds_of(d.frame.select(KEY, "side").distinct(), KEY, seed)
+    base = d.train.select(KEY, "label", *[f"f{i}" for i in range(len(d.names))])
+    scores = tuning.grid_search(base, d.names, folds, parallelism=parallelism, seed=seed)
+    best = tuning.best_of(scores)
+    model = tuning.fit_candidate(best, d.train, seed)
+    valid_r2 = r2(tuning.predict(model, d.valid))
+    rows = [
+        (c.loss, c.learning_rate, c.max_depth, c.min_leaf, c.feature_share, s, c == best, valid_r2 if c == best else None)
+        for c, s in scores.items()
+    ]
+    return rows, best, scores[best], valid_r2, model
+
+
+TUNE_SCHEMA = (
+    "loss string, learning_rate double, max_depth int, min_leaf int, feature_share double, "
+    "cv_r2 double, best boolean, valid_r2 double"
+)
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-fold grid search of boosted-tree settings; the refitted best model is kept."""
+    from reelstat.session import run_dir
+
+    out_dir = out_dir or run_dir(spark, "tune_boosted_trees")
+    rows, best, _, _, model = tune_of(design_from_tables(spark, data_dir))
+    inner = model.model if hasattr(model, "model") else None
+    if inner is not None:
+        inner.write().overwrite().save(f"{out_dir}/best-model")
+    return spark.createDataFrame(rows, TUNE_SCHEMA)

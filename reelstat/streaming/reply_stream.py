@@ -14,12 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.functions.replies import CACHEABLE, parse_body, reply_status
-from reelstat.plans.details import CACHE_SCHEMA, DETAILS_SCHEMA, details_from
+from reelstat.plans.details import CACHE_SCHEMA, DETAILS_SCHEMA, DETAIL_CACHE_MERGE_SQL, REPLY_STATUS_SQL, details_from
 from reelstat.sources.tables import DETAIL_REPLIES_SCHEMA
 from reelstat.streaming.tables import read_latest, write_version
 
 WINDOW_SCHEMA = "window_start timestamp, status string, replies bigint"
 
+# Reference SQL (DuckDB) for the final state of the streams: the reply cache
+# equals the batch merge over the whole log, and the window counts equal an
+# hourly count of distinct requests per status.
+REPLY_STREAM_CACHE_SQL = DETAIL_CACHE_MERGE_SQL
+
+REPLY_STATUS_WINDOWS_SQL = (
+    "SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS window_start, status, count(*)::BIGINT AS replies FROM ("
+    + REPLY_STATUS_SQL
+    + ") GROUP BY 1, 2"
+)
+
 
 def reply_rows(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The arriving replies with their status."""
