@@ -95,13 +95,14 @@ def parse_lines(dump: DataFrame) -> DataFrame:
     lists = resolved.select(
         "line_id",
         reason.alias("reason"),
+        (~F.col("_bad") & F.col("id").isNotNull()).alias("_entity"),
         "id",
         "label",
         "enwiki_title",
         *[kept_values(F.col(f"_r{pid}"), pid).alias(name) for pid, name in PROPERTIES.items()],
     )
     return lists.select(
-        "line_id", "reason", "id", "label", "enwiki_title",
+        "line_id", "reason", "_entity", "id", "label", "enwiki_title",
         *[empty_to_null(F.col(c)).alias(c) for c in PROPERTIES.values()],
     )
 
@@ -136,8 +137,12 @@ def quarantined(lines: DataFrame) -> DataFrame:
 
 
 def clean_entities(lines: DataFrame) -> DataFrame:
-    """The entity rows (``line_id`` and 31 columns) of ``parse_lines`` output."""
-    return lines.where(F.coalesce(~F.col("reason").isin("bad_json", "no_id"), F.lit(True))).drop("reason")
+    """The entity rows (``line_id`` and 31 columns) of ``parse_lines`` output.
+
+    Filtering on the entity flag rather than on ``reason`` lets Catalyst
+    prune the value-shape checks when only entities are wanted.
+    """
+    return lines.where(F.col("_entity")).drop("reason", "_entity")
 
 
 def extract_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -426,7 +431,7 @@ def dump_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # One parse of the dump, checkpointed, serves every line-level count.
     shared_dir(spark)
     lines = parse_lines(dump).select(
-        "line_id", "reason", "id", "label", "imdb_id", "publication_date", "genre"
+        "line_id", "reason", "_entity", "id", "label", "imdb_id", "publication_date", "genre"
     ).checkpoint(eager=True)
     entities = clean_entities(lines)
     quarantined = lines.where(F.col("reason").isin("bad_json", "unknown_value")).groupBy("reason").agg(
