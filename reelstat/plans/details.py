@@ -22,7 +22,7 @@ from reelstat.session import run_dir
 from reelstat.sources.files import write_jsonl, write_parquet
 from reelstat.sources.tables import read_detail_replies
 
-# Reference SQL (DuckDB, over the raw tables as views) for the reply status and
+# The same results as SQL (DuckDB, over the raw tables as views), for the tests: the reply status and
 # the merged cache; the tests compare the Spark jobs with it.
 REPLY_STATUS_SQL = """
 WITH once AS (

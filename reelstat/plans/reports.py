@@ -72,7 +72,7 @@ def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the repeated ratings-site ids; NaN reads as NULL.
+# The same result as SQL (DuckDB), for the tests; NaN reads as NULL.
 DUPLICATE_RATING_KEYS_SQL = """
 WITH r AS (
     SELECT rotten_tomatoes_id, imdb_id,

@@ -20,7 +20,7 @@ from reelstat.streaming.tables import read_latest, write_version
 
 WINDOW_SCHEMA = "window_start timestamp, status string, replies bigint"
 
-# Reference SQL (DuckDB) for the final state of the streams: the reply cache
+# The final state of the streams as SQL (DuckDB), for the tests: the reply cache
 # equals the batch merge over the whole log, and the window counts equal an
 # hourly count of distinct requests per status.
 REPLY_STREAM_CACHE_SQL = DETAIL_CACHE_MERGE_SQL

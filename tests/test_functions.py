@@ -81,6 +81,7 @@ def test_entity_parse_and_quarantine(spark):
         (0, "["),
         (1, _line(FILM)),
         (2, _line({"type": "item", "id": "Q3", "labels": {}, "claims": []})),
+        # Made up for the test: a line cut short, as a broken dump would hold.
         (3, _line(FILM)[:40] + ","),
         (4, _line({"type": "item", "labels": {}})),
         (5, _line(film_tt, comma=False)),
@@ -106,6 +107,7 @@ def test_entity_parse_and_quarantine(spark):
 
 
 def test_reply_status(spark):
+    # Made-up service replies, one cut short.
     bodies = [
         '{"Response": "True", "Title": "x"}',
         '{"Response": "False", "Error": "Error getting data."}',

@@ -1,4 +1,4 @@
-"""Jobs over the small test tables: SQL references, laws and round trips."""
+"""Jobs over the small test tables: SQL equivalents, laws and round trips."""
 
 import duckdb
 import numpy as np
