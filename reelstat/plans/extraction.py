@@ -319,6 +319,32 @@ MOVIE_SCHEMA = (
 )
 
 
+# The label lookups as SQL (DuckDB, over the raw dump as a view), for the
+# tests: lines are parsed independently of the Spark reader.
+_ENTITIES_SQL = """
+WITH lines AS (
+    SELECT line_id, regexp_replace(line, ',$', '') AS text FROM entity_dump WHERE length(line) > 1
+), parsed AS (
+    SELECT line_id, text::JSON AS j FROM lines WHERE json_valid(text) AND json_type(text::JSON) = 'OBJECT'
+), entities AS (
+    SELECT line_id, j->>'$.id' AS id, j->>'$.labels.en.value' AS label, j->'$.claims.P136' AS genre_claims
+    FROM parsed WHERE j->>'$.id' IS NOT NULL
+)"""
+
+GENRE_LABEL_MAP_SQL = (
+    _ENTITIES_SQL
+    + """, genre_ids AS (
+    SELECT DISTINCT unnest(json_extract_string(genre_claims, '$[*].mainsnak.datavalue.value.id')) AS wikidata_id
+    FROM entities WHERE json_type(genre_claims) = 'ARRAY'
+)
+SELECT DISTINCT e.id AS wikidata_id, e.label AS genre_label
+FROM entities e JOIN genre_ids g ON e.id = g.wikidata_id WHERE e.label IS NOT NULL"""
+)
+
+FULL_LABEL_MAP_SQL = _ENTITIES_SQL + """
+SELECT DISTINCT id AS wikidata_id, label FROM entities WHERE label IS NOT NULL"""
+
+
 def genre_label_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Genre lookup, written as gzip JSON lines."""
     out_dir = out_dir or run_dir(spark, "genre_label_map")

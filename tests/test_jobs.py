@@ -54,6 +54,14 @@ def test_duplicate_rating_keys_match_sql(spark, small):
     assert norm(got) == norm(want)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (extraction.genre_label_map, extraction.GENRE_LABEL_MAP_SQL),
+    (extraction.full_label_map, extraction.FULL_LABEL_MAP_SQL),
+])
+def test_label_maps_match_sql(spark, small, job, sql):
+    assert norm(job(spark, small).collect()) == norm(duck(sql, small))
+
+
 def test_genre_shares_sum_to_100(spark, small):
     shares = preparation.genre_shares(spark, small)
     total = shares.agg(F.sum("share")).first()[0]
