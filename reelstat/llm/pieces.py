@@ -93,10 +93,25 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def checked_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """For every row its id, ``piece_ids``, ``n_pieces`` and whether decoding gives back the text (``restored``)."""
+
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = codec_of(model)
+        for batch in batches:
+            texts, groups = batch.tolist(), []
+            for at in range(0, len(texts), GROUP):
+                part = texts[at : at + GROUP]
+                found = codec.encode(part)
+                restored = [codec.decode(ids) == t for ids, t in zip(found, part)]
+                groups.append(pd.DataFrame({"piece_ids": found, "restored": restored}))
+            yield pd.concat(groups) if groups else pd.DataFrame({"piece_ids": [], "restored": []})
+
+    rows = docs.select(docs[id_column].alias(id_column), both_ways(text_of(docs, text_column)).alias("p"))
+    return rows.select(id_column, "p.piece_ids", F.size("p.piece_ids").cast("long").alias("n_pieces"), "p.restored")
+
+
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of every document, and whether decoding them gives back its text."""
-    model = read_model(vocabulary_path(tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
-    rows = docs.select("doc_id", text_of(docs, "text").alias("text")).withColumn("piece_ids", encoded(F.col("text"), model))
-    same = decoded(F.col("piece_ids"), model) == F.col("text")
-    return rows.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("restored"))
+    return checked_pieces(read_table(spark, data_dir, "documents"), read_model(vocabulary_path(tokenizer_dir)))
