@@ -150,7 +150,7 @@ def _block_score(text: str, wrappers: tuple[str, ...], scores: Scores) -> float:
     words = len(text.split())
     against = [w for w in wrappers if w.startswith("-")]
     if against and EMBEDDED.issuperset(against):
-        return -1.0
+        return 0.0  # left out later, so it counts neither way
     if against:
         return words * min(-0.1, *(scores.get(w, -1.0) for w in against))
     if ARTICLE & set(wrappers):
