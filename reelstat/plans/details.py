@@ -212,22 +212,22 @@ def fetch_priority(spark: SparkSession, data_dir: str, budget: int = DEFAULT_BUD
 Fetcher = Callable[[str], str]
 
 
-def fetch_replies(todo: DataFrame, fetch: Callable[[], Fetcher], tasks: int = 4) -> DataFrame:
-    """Call the remote service for each id of ``todo`` and return the replies.
-
-    ``fetch`` builds a per-task client: a function from imdb_id to the reply
-    text. A task stops calling once it sees a quota reply, and ids that do
-    not start with 'tt' are refused before any call. ``tasks`` bounds the
-    number of concurrent callers. The result should be written once and read
-    back, since Spark may rerun a task and calls have side effects.
+def fetch_replies(todo: DataFrame, fetch: Callable[[], Fetcher]) -> DataFrame:
+    """Call the remote service for each id of ``todo``, by priority, and return the replies.
+
+    ``fetch`` builds a client: a function from imdb_id to the reply text. One
+    task makes all calls of a run (a day's budget), so they keep their order
+    and the first quota reply ends the run. Ids that do not start with 'tt'
+    are refused before any call. Request ids hold a number drawn for the run,
+    so they stay unique in the log. The result should be written once and
+    read back, since Spark may rerun a task and calls have side effects.
     """
-    from pyspark import TaskContext
+    run_number = uuid.uuid4().int >> 97
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = fetch()
         stopped = False
-        ctx = TaskContext.get()
-        base = (ctx.partitionId() if ctx else 0) << 32
+        base = run_number << 32
         k = 0
         for batch in batches:
             out = []
@@ -243,7 +243,7 @@ def fetch_replies(todo: DataFrame, fetch: Callable[[], Fetcher], tasks: int = 4)
                     stopped = True
             yield pd.DataFrame(out, columns=["request_id", "imdb_id", "fetched_at", "body"])
 
-    return todo.select("imdb_id").repartition(tasks).mapInPandas(
+    return todo.repartition(1).sortWithinPartitions("priority").mapInPandas(
         run, "request_id bigint, imdb_id string, fetched_at timestamp, body string"
     )
 
@@ -266,7 +266,7 @@ def enrich_incremental(
     empty = spark.createDataFrame([], CACHE_SCHEMA)
     todo = fetch_order(movies, cache if cache is not None else empty, budget)
     fetched = fetch_replies(todo, fetch)
-    log_path = f"{cache_root}/fetched-{__import__('uuid').uuid4().hex[:12]}"
+    log_path = f"{cache_root}/fetched-{uuid.uuid4().hex[:12]}"
     write_parquet(fetched, log_path)
     merged = merge_cache(cache, spark.read.parquet(log_path))
     path = write_cache_version(spark, cache_root, merged)

@@ -130,7 +130,7 @@ def mlp_of(d: Design) -> DataFrame:
 
 
 def huber_of(d: Design, seed: int = 0) -> DataFrame:
-    model = boosting.fit_huber(d.train, trees=100, depth=3, rate=0.1, min_leaf=1, quantile=0.9, seed=seed)
+    model = boosting.fit_boosted(d.train, loss="huber", trees=100, depth=3, rate=0.1, min_leaf=1, quantile=0.9, seed=seed)
     return model.predict(d.valid.select(KEY, "label", "features"))
 
 
