@@ -24,6 +24,7 @@ from reelstat.llm.tables import free_name, read_table, text_of
 
 UNKNOWN = "und"
 SAMPLE, PIECE = 600, 512
+PARTS = 64
 FOLDS = 5
 #: Texts evaluated together are cut into groups of about so many bytes.
 GROUP_BYTES = 4 << 20
@@ -37,10 +38,15 @@ def learn(labelled: DataFrame) -> tuple[list[str], Network | None]:
     """The languages and a network for them, from a table (key, text, lang)."""
     order = F.xxhash64("key")
     start = F.pmod(order, F.greatest(F.length("text") - PIECE, F.lit(0)) + 1).cast("int") + 1
+    # A language may hold most rows, so the smallest hashes are found in parts first.
+    part = F.pmod(F.xxhash64("key", F.lit("part")), F.lit(PARTS))
+    in_part = Window.partitionBy("lang", part).orderBy(order, "key")
     by_hash = Window.partitionBy("lang").orderBy(order, "key")
     rows = (
         labelled.where("lang is not null and length(text) > 0")
         .select("key", "lang", F.substring("text", start, F.lit(PIECE)).alias("piece"))
+        .withColumn("n", F.row_number().over(in_part))
+        .where(F.col("n") <= SAMPLE)
         .withColumn("n", F.row_number().over(by_hash))
         .where(F.col("n") <= SAMPLE)
         .orderBy("lang", "n")
