@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.tables import read_table, text_of
+from reelstat.llm.tables import read_table, text_groups, text_of
 
 #: Labelled pages from which the scores are counted.
 SAMPLE = 500
@@ -186,8 +186,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str
 
     @F.pandas_udf("string")
     def extracted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield batch.map(lambda h: main_text(h, scores))
+        for group in text_groups(batches):
+            yield pd.Series([main_text(h, scores) for h in group])
 
     others = [pages[c] for c in pages.columns if c.lower() not in (html_column.lower(), "text", "n_chars")]
     found = pages.select(*others, extracted(html).alias("text"))

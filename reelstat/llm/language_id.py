@@ -20,14 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.bigru import WINDOW, Network, train
-from reelstat.llm.tables import free_name, read_table, text_of
+from reelstat.llm.tables import free_name, read_table, text_groups, text_of
 
 UNKNOWN = "und"
 SAMPLE, PIECE = 600, 512
 PARTS = 64
 FOLDS = 5
-#: Texts evaluated together are cut into groups of about so many bytes.
-GROUP_BYTES = 4 << 20
 
 
 def held_out(key: Column) -> Column:
@@ -69,26 +67,14 @@ def learn(labelled: DataFrame) -> tuple[list[str], Network | None]:
     return languages, train(np.array(windows)[picked], labels[picked], len(languages))
 
 
-def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
-    group, size = [], 0
-    for t in texts:
-        group.append(t)
-        size += len(t)
-        if size >= GROUP_BYTES:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def language_of(text: Column, languages: list[str], network: Network | None) -> Column:
     """A struct (lang, score) for a text column that is never null."""
 
     @F.pandas_udf("lang string, score double")
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array(languages, dtype=object)
-        for batch in batches:
-            found = np.concatenate([network.pooled(g) for g in _groups([t.encode("utf-8") for t in batch])])
+        for texts in text_groups(batches):
+            found = network.pooled([t.encode("utf-8") for t in texts])
             yield pd.DataFrame({"lang": names[found.argmax(axis=1)], "score": found.max(axis=1).clip(0, 1)})
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.boosted_trees import BoostedTrees, fit, threshold_for_precision
-from reelstat.llm.tables import read_table, text_of
+from reelstat.llm.tables import read_table, text_groups, text_of
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(len(KINDS))
@@ -250,9 +250,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     @F.pandas_udf(f"{counts}, base string, spans string")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for texts in text_groups(batches):
             rows = []
-            for strict, added in find_spans(batch.tolist(), model, thresholds):
+            for strict, added in find_spans(texts, model, thresholds):
                 kinds = [kind for _, kind, _ in strict]
                 rows.append([*map(kinds.count, range(len(KINDS))), _written(strict), _written(strict + added)])
             yield pd.DataFrame(rows, columns=[*(f"n_{k}" for k in KINDS), "base", "spans"])

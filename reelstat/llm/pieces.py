@@ -24,12 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from reelstat.llm.tables import free_name, read_table, text_of
+from reelstat.llm.tables import free_name, read_table, text_groups, text_of
 from reelstat.llm.unigram import Pieces, UnigramCodec
 
-#: Texts encoded at a time, which bounds memory.
-GROUP = 500
-
 
 def read_pieces(model: bytes) -> Pieces:
     """The vocabulary of a serialized model. It must have a piece for each byte."""
@@ -65,9 +62,8 @@ def encoded(text: Column, model: bytes) -> Column:
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = codec_of(model)
-        for batch in batches:
-            texts = batch.tolist()
-            yield pd.Series([ids for at in range(0, len(texts), GROUP) for ids in codec.encode(texts[at : at + GROUP])])
+        for texts in text_groups(batches):
+            yield pd.Series(codec.encode(texts))
 
     return ids_of(text)
 
@@ -99,14 +95,9 @@ def checked_pieces(docs: DataFrame, model: bytes, id_column: str = "doc_id", tex
     @F.pandas_udf("piece_ids array<int>, restored boolean")
     def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(model)
-        for batch in batches:
-            texts, groups = batch.tolist(), []
-            for at in range(0, len(texts), GROUP):
-                part = texts[at : at + GROUP]
-                found = codec.encode(part)
-                restored = [codec.decode(ids) == t for ids, t in zip(found, part)]
-                groups.append(pd.DataFrame({"piece_ids": found, "restored": restored}))
-            yield pd.concat(groups) if groups else pd.DataFrame({"piece_ids": [], "restored": []})
+        for texts in text_groups(batches):
+            found = codec.encode(texts)
+            yield pd.DataFrame({"piece_ids": found, "restored": [codec.decode(ids) == t for ids, t in zip(found, texts)]})
 
     rows = docs.select(docs[id_column].alias(id_column), both_ways(text_of(docs, text_column)).alias("p"))
     return rows.select(id_column, "p.piece_ids", F.size("p.piece_ids").cast("long").alias("n_pieces"), "p.restored")

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Characters of text that a Python worker handles at a time.
+GROUP_CHARACTERS = 1 << 20
+
 #: ASCII white space, as a regular expression class body.
 SPACES = r"\x20\x09-\x0D"
 
@@ -24,3 +30,17 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def text_groups(batches: Iterable[pd.Series]) -> Iterator[list[str]]:
+    """The texts of all batches in order, in groups of bounded size (or of one long text), to bound memory."""
+    for batch in batches:
+        group, size = [], 0
+        for text in batch:
+            group.append(text)
+            size += len(text)
+            if size >= GROUP_CHARACTERS:
+                yield group
+                group, size = [], 0
+        if group:
+            yield group

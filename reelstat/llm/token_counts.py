@@ -24,11 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstat.llm.tables import read_table, text_of
+from reelstat.llm.tables import read_table, text_groups, text_of
 
 LIMIT = 2048
 #: Distinct words whose counts a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Words given to the library at a time.
+TOGETHER = 10_000
 
 
 class PrefixCounter:
@@ -45,8 +47,10 @@ class PrefixCounter:
         if len(self._known) + len(new) > REMEMBERED:
             self._known.clear()
             new = list(words)
-        encoded = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._known.update(zip(new, map(len, encoded)))
+        for at in range(0, len(new), TOGETHER):
+            part = new[at : at + TOGETHER]
+            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self._known.update(zip(part, map(len, encoded)))
 
     def running_counts(self, texts: list[str]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         """For each text its words and, for 0 to all words, the tokens of that many first words."""
@@ -96,8 +100,7 @@ def count_tokens(
     @F.pandas_udf(schema)
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counter = PrefixCounter(vocabulary)
-        for batch in batches:
-            texts = batch.tolist()
+        for texts in text_groups(batches):
             runs = [c for _, c in counter.running_counts(texts)]
             out = {
                 "n_tokens": [int(c[-1]) for c in runs],

@@ -25,11 +25,11 @@ LITERAL = b""
 #: What a byte piece costs more than the rarest piece, so that bytes are a last resort.
 BYTE_PENALTY = 10.0
 #: Distinct words whose pieces are remembered; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 #: Slots of the trie searched at a time for a free place.
 SEARCHED = 1024
 #: Words segmented together.
-TOGETHER = 16_384
+TOGETHER = 4_096
 #: Bytes up to which a word is segmented together with others; longer ones go alone.
 TOGETHER_BYTES = 128
 _CHUNK = re.compile(rb"\n| *[^ \n]+| +")
