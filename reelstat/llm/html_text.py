@@ -181,7 +181,10 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str
     The scores come from the ``SAMPLE`` pages with the smallest hash of their id.
     """
     html = text_of(pages, html_column)
-    sample = pages.where(html != "").orderBy(F.xxhash64(id_column), id_column).select(html.alias("html")).limit(SAMPLE)
+    # Ids first: only the chosen pages travel to the driver.
+    full = pages.where((html != "") & pages[id_column].isNotNull())
+    chosen = full.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(SAMPLE).collect()
+    sample = full.where(full[id_column].isin([r[0] for r in chosen])).select(html.alias("html")).limit(SAMPLE)
     scores = learn_scores([r["html"] for r in sample.collect()])
 
     @F.pandas_udf("string")
