@@ -9,6 +9,7 @@ pieces and order gives the same table.
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -102,8 +103,6 @@ def write_cache_version(spark: SparkSession, cache_root: str, cache: DataFrame)
     Versions are append-only folders, so a reader of the previous version is
     never disturbed and a failed write leaves the last good version in place.
     """
-    import uuid
-
     path = f"{cache_root}/v-{uuid.uuid4().hex[:12]}"
     write_parquet(cache, path)
     return path
