@@ -9,13 +9,15 @@ Claim values are a union of a plain string and several object shapes. The
 value leaf is declared as a string: the JSON reader then returns plain
 strings as they are and objects as their raw JSON text, and only object
 texts get a second, small parse into their id/text/time/amount/unit fields.
-This is about three times cheaper than building a ``variant`` per value. A
-plain string value whose own text is a JSON object would be read as that
-object; knowledge-base string values (external ids, titles) never are.
+This is about three times cheaper than building a ``variant`` per value. The
+JSON type of a value would be lost that way, so the few values whose text does
+not show it are marked beforehand (see ``mark_value_types``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,14 +62,23 @@ _STATEMENTS = "array<struct<mainsnak:struct<datavalue:struct<value:string>>>>"
 
 CORRUPT = "_corrupt"
 
-ENTITY_SCHEMA = (
-    "id string, labels struct<en:struct<value:string>>, "
-    "sitelinks struct<enwiki:struct<title:string>>, claims struct<"
-    + ", ".join(f"{pid}: {_STATEMENTS}" for pid in PROPERTIES)
-    + f">, {CORRUPT} string"
-)
 
-ENTITY_COLUMNS = ["id", "label", "enwiki_title", *PROPERTIES.values()]
+def entity_schema(properties: Iterable[str]) -> str:
+    """The fields that the parser reads: id, English label and title, and the claims of ``properties``."""
+    claims = ", ".join(f"{pid}: {_STATEMENTS}" for pid in properties)
+    return (
+        "id string, labels struct<en:struct<value:string>>, sitelinks struct<enwiki:struct<title:string>>, "
+        + (f"claims struct<{claims}>, " if claims else "")
+        + f"{CORRUPT} string"
+    )
+
+
+# Stands before a string value that starts like an object or an array.
+MARK = "\x01"
+_LOOKS_NESTED = r'("value"\s*:\s*")(?=[\[{\\])'
+_NO_TEXT_OR_OBJECT = r'("value"\s*:\s*)(?=[^"{\sn])'
+_UNUSUAL = r'"value"\s*:\s*(?:"[\[{\\]|[^"{\sn])'
+_UNUSUAL_ID = r'"id"\s*:\s*[^"\s]'
 
 
 def is_content_line(line: Column) -> Column:
@@ -80,7 +91,28 @@ def strip_trailing_comma(line: Column) -> Column:
     return F.regexp_replace(line, ",$", "")
 
 
-def parse_entity(text: Column) -> Column:
+def mark_value_types(text: Column) -> Column:
+    """Entity text in which each value shows its JSON type by its first character.
+
+    Strings like ``[rec]`` get ``MARK`` in front, and numbers, booleans and arrays
+    become an empty array, which is no known shape. Most lines hold neither and
+    are left as they are.
+    """
+    marked = F.regexp_replace(text, _LOOKS_NESTED, r"$1\\u0001")
+    return F.when(text.rlike(_UNUSUAL), F.regexp_replace(marked, _NO_TEXT_OR_OBJECT, r'$1[],"other":')).otherwise(text)
+
+
+def unmarked(value: Column) -> Column:
+    return F.when(value.startswith(MARK), F.substring(value, 2, 1 << 30)).otherwise(value)
+
+
+def entity_id(e: Column, text: Column) -> Column:
+    """The entity's id if it is a string; the type is looked up only in lines with some id that is none."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), "$.id", "variant"))
+    return F.when(~text.rlike(_UNUSUAL_ID) | (kind == "STRING"), e["id"])
+
+
+def parse_entity(text: Column, properties: Iterable[str] = tuple(PROPERTIES)) -> Column:
     """Struct of the declared entity fields.
 
     The reader keeps what it could read of a broken line, so ``_corrupt``
@@ -88,7 +120,7 @@ def parse_entity(text: Column) -> Column:
     but also valid lines whose field shapes differ from the declared ones
     (such as ``"claims": []``). ``is_readable`` tells the two apart.
     """
-    return F.from_json(text, ENTITY_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(text, entity_schema(properties), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
 
 
 def is_broken(e: Column, text: Column) -> Column:
@@ -104,11 +136,12 @@ def resolve_value(v: Column) -> Column:
     """A claim value read once: ``s`` the plain string, ``o`` the object's fields.
 
     Objects arrive as JSON text starting with '{'; arrays (starting with
-    '[') are neither and resolve to NULLs in both fields.
+    '[') are neither and resolve to NULLs in both fields. Strings that start
+    like either carry a mark.
     """
     is_object = v.startswith("{")
     return F.struct(
-        F.when(~is_object & ~v.startswith("["), v).alias("s"),
+        F.when(~is_object & ~v.startswith("["), unmarked(v)).alias("s"),
         F.when(is_object, F.from_json(v, OBJECT_FIELDS)).alias("o"),
     )
 
@@ -146,17 +179,11 @@ def resolved_values(statements: Column) -> Column:
     return F.transform(present, resolve_value)
 
 
-def kept_values(resolved: Column, pid: str) -> Column:
-    """A property's kept values, in claim order, from its resolved values (possibly empty)."""
-    pick = amount_value if pid in AMOUNT_PROPERTIES else text_value
+def kept_values(resolved: Column, pick: Callable[[Column], Column]) -> Column:
+    """A property's values as ``pick`` reads them, in claim order (possibly empty)."""
     return F.filter(F.transform(resolved, pick), lambda x: x.isNotNull())
 
 
-def property_values(statements: Column, pid: str) -> Column:
-    """A property's kept values in claim order (possibly empty; see ``empty_to_null``)."""
-    return kept_values(resolved_values(statements), pid)
-
-
 def empty_to_null(c: Column) -> Column:
     """An empty list becomes NULL.
 
@@ -164,15 +191,3 @@ def empty_to_null(c: Column) -> Column:
     is built once rather than once for the test and once for the result.
     """
     return F.when(F.size(c) > 0, c)
-
-
-def entity_columns(e: Column) -> list[Column]:
-    """The 31 entity-table columns from a parsed entity struct; lists may be empty."""
-    cols = [
-        e["id"].alias("id"),
-        e["labels"]["en"]["value"].alias("label"),
-        e["sitelinks"]["enwiki"]["title"].alias("enwiki_title"),
-    ]
-    for pid, name in PROPERTIES.items():
-        cols.append(property_values(e["claims"][pid], pid).alias(name))
-    return cols

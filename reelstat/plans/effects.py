@@ -10,11 +10,14 @@ effects. Results are sorted by difference, descending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators.ranktest import EFFECT_COLUMNS, tag_effects
-from reelstat.plans.preparation import clean_from_tables, frequent_people_rows, materialize
+from reelstat.operators.tags import row_tag_counts
+from reelstat.plans.preparation import MIN_PERSON_MOVIES, clean_from_tables, frequent_people_rows, materialize
 from reelstat.session import run_dir
 from reelstat.sources.files import write_csv
 
@@ -81,3 +84,48 @@ def tag_effects_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         write_csv(df, f"{out_dir}/{kind}_pvalue", files=1)
         parts.append(df.select(F.lit(kind).alias("kind"), F.col(tag_col).alias("tag"), *EFFECT_COLUMNS))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+TAG_KINDS = {"genre": ("genre_label", 1), "actor": ("cast_member", MIN_PERSON_MOVIES), "director": ("director", MIN_PERSON_MOVIES)}
+#: Features up to which MLlib solves a linear regression directly.
+DIRECT_FEATURES = 4096
+ADJUSTED_SCHEMA = "kind string, tag string, n_with bigint, effect double"
+
+
+def _named(kind: str, column: str) -> Column:
+    return F.transform(column, lambda tag: F.concat(F.lit(f"{kind}:"), tag))
+
+
+def adjusted_effects_of(clean: DataFrame) -> DataFrame:
+    """One ridge regression of the rating on all tags at once (penalty 1, free intercept).
+
+    The fit has one coefficient per tag, so the frequent tags and their counts
+    are held by the driver like any linear model; rows stay distributed as
+    sparse 0/1 vectors.
+    """
+    spark = clean.sparkSession
+    rows = materialize(clean.select(METRIC, *[column for column, _ in TAG_KINDS.values()]))
+    found = []
+    for kind, (column, least) in TAG_KINDS.items():
+        counts = row_tag_counts(rows, column).where(F.col("movies") >= least).orderBy("tag")
+        found += [(kind, r["tag"], r["movies"]) for r in counts.collect()]
+    if not found:
+        return spark.createDataFrame([], ADJUSTED_SCHEMA)
+    encoder = CountVectorizerModel.from_vocabulary(
+        [f"{kind}:{tag}" for kind, tag, _ in found], inputCol="tags", outputCol="features", binary=True
+    )
+    tagged = rows.select(METRIC, F.concat(*[_named(kind, column) for kind, (column, _) in TAG_KINDS.items()]).alias("tags"))
+    # MLlib minimises the mean squared error / 2 + regParam / deviation of the ratings * penalty / 2. It takes the
+    # population deviation where it solves the equations directly, else that of a sample.
+    deviation = F.stddev_pop(METRIC) if len(found) <= DIRECT_FEATURES else F.stddev_samp(METRIC)
+    strength = rows.agg(deviation / F.count("*")).first()[0]
+    ridge = LinearRegression(
+        labelCol=METRIC, regParam=strength, elasticNetParam=0.0, standardization=False, tol=1e-12, maxIter=1000
+    )
+    effects = ridge.fit(encoder.transform(tagged)).coefficients.toArray()
+    return spark.createDataFrame([(*tag, float(b)) for tag, b in zip(found, effects)], ADJUSTED_SCHEMA)
+
+
+def adjusted_tag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each genre, frequent actor and frequent director adds to a film's rating, all others held equal."""
+    return adjusted_effects_of(clean_from_tables(spark, data_dir))

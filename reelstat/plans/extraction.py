@@ -7,25 +7,32 @@ result is keyed: de-duplicating films by id, distinct label ids, counts.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.dates import earliest_date, repair_date
 from reelstat.functions.entity import (
-    PROPERTIES,
     AMOUNT_PROPERTIES,
+    PROPERTIES,
+    amount_value,
     empty_to_null,
-    kept_values,
+    entity_id,
     is_broken,
     is_content_line,
     is_known_value,
+    kept_values,
+    mark_value_types,
     parse_entity,
     resolved_values,
     strip_trailing_comma,
+    text_value,
+    unmarked,
 )
 from reelstat.operators.joins import checked_broadcast
 from reelstat.session import run_dir, shared_dir
-from reelstat.sources.files import write_jsonl, write_parquet
+from reelstat.sources.files import read_jsonl, write_jsonl, write_parquet
 from reelstat.sources.tables import read_entity_dump
 
 MOVIE_COLUMNS = [
@@ -56,63 +63,67 @@ MONEY_TYPE = "decimal(38,12)"
 
 
 def entity_lines(dump: DataFrame) -> DataFrame:
-    """Content lines with their trailing comma removed: ``line_id``, ``text``."""
+    """Content lines with their trailing comma removed and value types marked: ``line_id``, ``text``."""
     return dump.where(is_content_line(F.col("line"))).select(
-        "line_id", strip_trailing_comma(F.col("line")).alias("text")
+        "line_id", mark_value_types(strip_trailing_comma(F.col("line"))).alias("text")
     )
 
 
-def parse_lines(dump: DataFrame) -> DataFrame:
-    """One row per content line: ``line_id``, ``reason`` and the 31 entity columns.
+def parse_lines(dump: DataFrame, columns: Collection[str] = tuple(PROPERTIES.values())) -> DataFrame:
+    """One row per content line: ``line_id``, ``reason``, the header and the property lists named in ``columns``.
 
-    Each line is parsed once. ``reason`` is NULL for a clean entity, else the
-    first problem: 'bad_json' (not a JSON object; the full JSON check runs
-    only for the few lines the reader flagged), 'no_id', or 'unknown_value'
-    (a selected property holds a value that is neither a string nor an
-    object with id, text, time or amount). Entity columns of bad_json and
-    no_id lines are not meaningful.
+    Each line is parsed once, and only for the properties asked for.
+    ``reason`` is NULL for a clean entity, else the first problem: 'bad_json'
+    (not a JSON object; the full JSON check runs only for the few lines the
+    reader flagged), 'no_id', or 'unknown_value' (one of these properties
+    holds a value that is neither a string nor an object with id, text, time
+    or amount). Entity columns of bad_json and no_id lines are not meaningful.
     """
-    parsed = parse_once(entity_lines(dump), parse_entity(F.col("text")).alias("e"), keep_text=True)
-    e = F.col("e")
-    # Claim values are resolved once here; the next projection reads them
-    # twice (kept values, unknown shapes) without resolving them again.
+    pids = [pid for pid, name in PROPERTIES.items() if name in columns]
+    texts, amounts = [p for p in pids if p not in AMOUNT_PROPERTIES], [p for p in pids if p in AMOUNT_PROPERTIES]
+    groups = {name: group for name, group in (("_texts", texts), ("_amounts", amounts)) if group}
+    parsed = parse_once(entity_lines(dump), parse_entity(F.col("text"), pids).alias("e"), keep_text=True)
+    e, text = F.col("e"), F.col("text")
+    header = ["id", "label", "enwiki_title"]
+    # All properties of a group go through one expression, which keeps the plan short. Values are resolved
+    # here once; the next projection reads them twice (kept values, unknown shapes).
     resolved = parsed.select(
         "line_id",
-        is_broken(e, F.col("text")).alias("_bad"),
-        e["id"].alias("id"),
-        e["labels"]["en"]["value"].alias("label"),
+        is_broken(e, text).alias("_bad"),
+        entity_id(e, text).alias("id"),
+        unmarked(e["labels"]["en"]["value"]).alias("label"),
         e["sitelinks"]["enwiki"]["title"].alias("enwiki_title"),
-        *[resolved_values(e["claims"][pid]).alias(f"_r{pid}") for pid in PROPERTIES],
+        *[F.transform(F.array(*[e["claims"][p] for p in group]), resolved_values).alias(g) for g, group in groups.items()],
     )
     unknown = F.lit(False)
-    for pid in PROPERTIES:
-        unknown = unknown | F.coalesce(F.exists(F.col(f"_r{pid}"), lambda r: ~is_known_value(r)), F.lit(False))
+    for g in groups:
+        odd = F.exists(g, lambda values: F.exists(values, lambda r: ~is_known_value(r)))
+        unknown = unknown | F.coalesce(odd, F.lit(False))
     reason = (
         F.when(F.col("_bad"), F.lit("bad_json"))
         .when(F.col("id").isNull(), F.lit("no_id"))
         .when(unknown, F.lit("unknown_value"))
     )
+    kept = {"_texts": text_value, "_amounts": amount_value}
     lists = resolved.select(
         "line_id",
         reason.alias("reason"),
         (~F.col("_bad") & F.col("id").isNotNull()).alias("_entity"),
-        "id",
-        "label",
-        "enwiki_title",
-        *[kept_values(F.col(f"_r{pid}"), pid).alias(name) for pid, name in PROPERTIES.items()],
+        *header,
+        *[F.transform(g, lambda values: kept_values(values, kept[g])).alias(g) for g in groups],
     )
+    places = {p: F.get(F.col(g), i) for g, group in groups.items() for i, p in enumerate(group)}
     return lists.select(
-        "line_id", "reason", "_entity", "id", "label", "enwiki_title",
-        *[empty_to_null(F.col(c)).alias(c) for c in PROPERTIES.values()],
+        "line_id", "reason", "_entity", *header, *[empty_to_null(places[p]).alias(PROPERTIES[p]) for p in pids]
     )
 
 
-def parse_entities(dump: DataFrame) -> DataFrame:
-    """One row per readable entity line: ``line_id`` and the 31 entity columns.
+def parse_entities(dump: DataFrame, columns: Collection[str] = tuple(PROPERTIES.values())) -> DataFrame:
+    """One row per readable entity line: ``line_id``, the header and the property lists named in ``columns``.
 
     Lines that are not JSON objects with an id give no row; repeats are kept.
     """
-    return clean_entities(parse_lines(dump))
+    return clean_entities(parse_lines(dump, columns))
 
 
 def parse_once(lines: DataFrame, *parsed: F.Column, keep_text: bool = False) -> DataFrame:
@@ -241,8 +252,8 @@ SLIM_COLUMNS = [
 ]
 
 
-def slim_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entity columns the movie and label jobs need, parsed once and checkpointed.
+def slim_entities(spark: SparkSession, data_dir: str, columns: Collection[str] = tuple(SLIM_COLUMNS)) -> DataFrame:
+    """The header and the named entity columns, parsed once and checkpointed.
 
     Non-film entities carry little more than an id, a label and perhaps a
     genre list here, so the copy is a small fraction of the dump; every
@@ -250,12 +261,12 @@ def slim_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     parsing the dump again.
     """
     shared_dir(spark)
-    return parse_entities(read_entity_dump(spark, data_dir)).select(*SLIM_COLUMNS).checkpoint(eager=True)
+    return parse_entities(read_entity_dump(spark, data_dir), columns).drop("line_id").checkpoint(eager=True)
 
 
 def movies_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 17-column movie table, computed from the dump without writing."""
-    return movie_table(parse_entities(read_entity_dump(spark, data_dir)))
+    return movie_table(parse_entities(read_entity_dump(spark, data_dir), SLIM_COLUMNS))
 
 
 # ---------------------------------------------------------------- label lookups
@@ -290,24 +301,19 @@ def genre_labels(entities: DataFrame) -> DataFrame:
 
 def genre_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre lookup computed from the dump without writing."""
-    return genre_labels(parse_entities(read_entity_dump(spark, data_dir)))
+    return genre_labels(slim_entities(spark, data_dir, ["genre"]))
 
 
 def build_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Movie table and genre lookup in one run, both written as gzip JSON lines.
 
-    The parsed entities feed both outputs, so they are persisted for the run
-    (a cache; lost blocks are recomputed from the dump).
+    One parse of the dump feeds both outputs.
     """
     out_dir = out_dir or run_dir(spark, "build_movies")
-    cols = ["id", "label", "genre", "enwiki_title", *[c for c in PROPERTIES.values() if c != "genre"]]
-    entities = parse_entities(read_entity_dump(spark, data_dir)).select(*dict.fromkeys(cols)).persist()
-    try:
-        write_jsonl(movie_table(entities), f"{out_dir}/movies")
-        write_jsonl(genre_labels(entities), f"{out_dir}/genres")
-    finally:
-        entities.unpersist()
-    return spark.read.schema(MOVIE_SCHEMA).json(f"{out_dir}/movies")
+    entities = slim_entities(spark, data_dir)
+    write_jsonl(movie_table(entities), f"{out_dir}/movies")
+    write_jsonl(genre_labels(entities), f"{out_dir}/genres")
+    return read_jsonl(spark, f"{out_dir}/movies", MOVIE_SCHEMA)
 
 
 MOVIE_SCHEMA = (
@@ -349,20 +355,20 @@ def genre_label_map(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Genre lookup, written as gzip JSON lines."""
     out_dir = out_dir or run_dir(spark, "genre_label_map")
     write_jsonl(genre_lookup(spark, data_dir), f"{out_dir}/genres")
-    return spark.read.schema("wikidata_id string, genre_label string").json(f"{out_dir}/genres")
+    return read_jsonl(spark, f"{out_dir}/genres", "wikidata_id string, genre_label string")
 
 
 def full_label_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every labelled entity id -> English label, written as gzip JSON lines in 10 files."""
     out_dir = out_dir or run_dir(spark, "full_label_map")
-    labels = label_map(parse_entities(read_entity_dump(spark, data_dir)))
+    labels = label_map(parse_entities(read_entity_dump(spark, data_dir), []))
     write_jsonl(labels, f"{out_dir}/label_map", files=10)
-    return spark.read.schema("wikidata_id string, label string").json(f"{out_dir}/label_map")
+    return read_jsonl(spark, f"{out_dir}/label_map", "wikidata_id string, label string")
 
 
 def label_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full label map computed from the dump without writing."""
-    return label_map(parse_entities(read_entity_dump(spark, data_dir)))
+    return label_map(parse_entities(read_entity_dump(spark, data_dir), []))
 
 
 # ---------------------------------------------------------------- claim values
@@ -397,7 +403,7 @@ def entity_claim_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publication_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw publication date with its repaired calendar date, or NULL."""
-    entities = parse_entities(read_entity_dump(spark, data_dir))
+    entities = parse_entities(read_entity_dump(spark, data_dir), ["publication_date"])
     rows = entities.select("line_id", F.col("id").alias("entity_id"), F.posexplode("publication_date").alias("position", "raw"))
     return rows.select("line_id", "entity_id", "position", "raw", repair_date(F.col("raw")).alias("repaired"))
 
@@ -407,7 +413,7 @@ def publication_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entities per class (first instance-of value) with their labelled share and class label."""
-    entities = parse_entities(read_entity_dump(spark, data_dir))
+    entities = slim_entities(spark, data_dir, ["instance_of"])
     per_entity = entities.select(
         "id", F.get(F.col("instance_of"), 0).alias("class"), F.col("label").isNotNull().alias("has_label")
     ).dropDuplicates(["id"])
@@ -434,7 +440,7 @@ def people_counts(movies: DataFrame) -> DataFrame:
 
 def person_film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies each person directs or appears in, with the English name."""
-    entities = parse_entities(read_entity_dump(spark, data_dir))
+    entities = slim_entities(spark, data_dir)
     counts = people_counts(movie_table(entities))
     labels = label_map(entities).withColumnsRenamed({"wikidata_id": "person_id", "label": "person_label"})
     return counts.join(labels, "person_id", "left").select("role", "person_id", "movies", "person_label")

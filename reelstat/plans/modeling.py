@@ -10,15 +10,17 @@ exact neighbours. Only model weights and small summaries reach the driver.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.models import boosting, networks, neighbors, splits
 from reelstat.models.design import KEY, TARGET, Scaler, feature_frame, feature_names, fit_scaler
 from reelstat.models.evaluate import r2
 from reelstat.models.pca import principal_components
+from reelstat.operators.ranking import dense_codes
 from reelstat.plans.preparation import features_from_tables, materialize
 
 
@@ -110,9 +112,12 @@ def svr_of(d: Design) -> DataFrame:
     return networks.predict_svr(d.valid.select(KEY, "label", "x"), model)
 
 
+def fit_default_boosted(d: Design, seed: int = 0) -> boosting.Boosted:
+    return boosting.fit_boosted(d.train, loss="squared", trees=100, depth=3, rate=0.1, min_leaf=1, seed=seed)
+
+
 def boosted_of(d: Design, seed: int = 0) -> DataFrame:
-    model = boosting.fit_boosted(d.train, loss="squared", trees=100, depth=3, rate=0.1, min_leaf=1, seed=seed)
-    return model.predict(d.valid.select(KEY, "label", "features"))
+    return fit_default_boosted(d, seed).predict(d.valid.select(KEY, "label", "features"))
 
 
 def tree_of(d: Design) -> DataFrame:
@@ -213,6 +218,58 @@ def pca_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "variant string, r2 double")
 
 
+# ---------------------------------------------------------------- feature importance
+
+IMPORTANCE_SCHEMA = "feature string, r2 double, r2_shuffled double, importance double"
+
+
+def shuffled_pairs(rows: DataFrame, seed: int, shuffles: int) -> DataFrame:
+    """Every row of (label, x) once per shuffle, with the ``donor`` x that a random permutation gives it.
+
+    Rows are ranked by one hash and donors by another, and equal ranks meet.
+    Equal rows are numbered, so that their hashes differ.
+    """
+    copy = F.row_number().over(Window.partitionBy("x", "label").orderBy(F.lit(0)))
+    rows = materialize(rows.select("label", "x", copy.alias("copy")))
+
+    def ranked(order: int) -> DataFrame:
+        hashed = rows.withColumn("hash", F.xxhash64(F.lit(seed), F.lit(order), "x", "label", "copy"))
+        return hashed.join(dense_codes(hashed, "hash", "place"), "hash")
+
+    donors = [ranked(s + 1).select("place", F.col("x").alias("donor"), F.lit(s).alias("shuffle")) for s in range(shuffles)]
+    return ranked(0).select("place", "label", "x").join(reduce(DataFrame.unionByName, donors), "place")
+
+
+def feature_importance_of(d: Design, model: boosting.Boosted, seed: int = 0, shuffles: int = 5) -> DataFrame:
+    """How far the validation R^2 falls when one feature's values are shuffled, the model staying as it is."""
+    spark = d.frame.sparkSession
+    full = r2(model.predict(d.valid.select("label", "features")))
+    pairs = materialize(shuffled_pairs(d.valid, seed, shuffles))
+    one = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(len(d.names) - 1))))
+    mixed = F.transform("x", lambda v, j: F.when(j == F.col("i"), F.get(F.col("donor"), j)).otherwise(v))
+    changed = F.get(F.col("x"), F.col("i")) != F.get(F.col("donor"), F.col("i"))
+    # Only rows whose value changes need a new prediction; the others keep their error.
+    moved = one.where(changed).select("i", "label", F.col("x"), mixed.alias("mixed"))
+    before = model.predict(moved.select("i", "label", "mixed", array_to_vector("x").alias("features"))).select(
+        "i", "label", "mixed", F.col("prediction").alias("old")
+    )
+    after = model.predict(materialize(before).withColumn("features", array_to_vector("mixed")))
+    error = (F.col("label") - F.col("prediction")) ** 2 - (F.col("label") - F.col("old")) ** 2
+    added = {r["i"]: r["added"] for r in after.groupBy("i").agg(F.sum(error).alias("added")).collect()}
+    total = d.valid.agg(F.var_pop("label") * F.count("*")).first()[0]
+    rows = []
+    for i, name in enumerate(d.names):
+        fall = added.get(i, 0.0) / shuffles / total if full is not None else None
+        rows.append((name, full, None if fall is None else full - fall, fall))
+    return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model features by what shuffling them costs the boosted trees in validation R^2."""
+    d = design_from_tables(spark, data_dir)
+    return feature_importance_of(d, fit_default_boosted(d))
+
+
 # ---------------------------------------------------------------- tuning
 
 

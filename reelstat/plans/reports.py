@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.joins import checked_broadcast
-from reelstat.plans.extraction import genre_labels, label_map, movie_table, parse_entities
-from reelstat.plans.preparation import clean_from_tables
-from reelstat.sources.tables import RATING_COLUMNS, read_audience_ratings, read_entity_dump
+from reelstat.operators.tags import row_tag_counts
+from reelstat.plans.details import cache_from_log, details_from
+from reelstat.plans.extraction import genre_labels, label_map, movie_table, movies_from_dump, slim_entities
+from reelstat.plans.preparation import clean_from_tables, materialize
+from reelstat.sources.tables import RATING_COLUMNS, read_audience_ratings
 
 
 def profit_share_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre: movies with known box office and cost, how many made a profit, the share."""
-    entities = parse_entities(read_entity_dump(spark, data_dir))
+    entities = slim_entities(spark, data_dir)
     movies = movie_table(entities).where(F.col("made_profit").isNotNull())
     per_genre = (
         movies.select(F.explode(F.array_distinct("genre")).alias("genre"), "made_profit")
@@ -46,8 +48,8 @@ RATINGS_OUTCOMES = ["movie_rated", "movie_unrated", "movie_multi_rated", "rating
 
 def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the ratings file covers the movie table, and how far its ids agree."""
-    movies = movie_table(parse_entities(read_entity_dump(spark, data_dir))).select(
-        "wikidata_id", "rotten_tomatoes_id", F.col("imdb_id").alias("movie_imdb_id")
+    movies = materialize(
+        movies_from_dump(spark, data_dir).select("wikidata_id", "rotten_tomatoes_id", F.col("imdb_id").alias("movie_imdb_id"))
     )
     ratings = read_audience_ratings(spark, data_dir).select("rotten_tomatoes_id", "imdb_id")
     per_key = ratings.groupBy("rotten_tomatoes_id").agg(F.count("*").alias("n"))
@@ -56,17 +58,14 @@ def ratings_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("n").isNull()).alias("movie_unrated"),
         F.count_if(F.col("n") >= 2).alias("movie_multi_rated"),
     )
-    keys = movies.select("rotten_tomatoes_id", "movie_imdb_id")
-    per_rating = ratings.join(keys, "rotten_tomatoes_id", "left").agg(
-        F.count_if(
-            F.col("movie_imdb_id").isNotNull() & F.col("imdb_id").isNotNull() & (F.col("imdb_id") != F.col("movie_imdb_id"))
-        ).alias("rating_imdb_mismatch"),
+    # A ratings row disagrees with some movie of its id if it differs from the smallest or the largest one.
+    ids = movies.groupBy("rotten_tomatoes_id").agg(F.min("movie_imdb_id").alias("low"), F.max("movie_imdb_id").alias("high"))
+    per_rating = ratings.join(ids, "rotten_tomatoes_id", "left").agg(
+        F.count_if(F.col("low").isNull()).alias("rating_unmatched"),
+        F.count_if((F.col("imdb_id") != F.col("low")) | (F.col("imdb_id") != F.col("high"))).alias("rating_imdb_mismatch"),
     )
-    unmatched = ratings.join(movies.select("rotten_tomatoes_id").distinct(), "rotten_tomatoes_id", "left_anti").agg(
-        F.count("*").alias("rating_unmatched")
-    )
-    # Three one-row aggregates side by side.
-    facts = per_movie.crossJoin(per_rating).crossJoin(unmatched)
+    # Two one-row aggregates side by side.
+    facts = per_movie.crossJoin(per_rating)
     return facts.select(
         F.inline(F.array(*[F.struct(F.lit(k).alias("outcome"), F.col(k).cast("bigint").alias("count")) for k in RATINGS_OUTCOMES]))
     )
@@ -111,7 +110,7 @@ def duplicate_rating_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """English wiki titles held by two or more movies, with the movie ids."""
-    movies = movie_table(parse_entities(read_entity_dump(spark, data_dir)))
+    movies = movies_from_dump(spark, data_dir)
     return (
         movies.groupBy("enwiki_title")
         .agg(F.count("*").alias("movies"), F.sort_array(F.collect_list("wikidata_id")).alias("wikidata_ids"))
@@ -121,7 +120,7 @@ def shared_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_credits_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's directors and cast with their English names, one row per list position."""
-    entities = parse_entities(read_entity_dump(spark, data_dir))
+    entities = slim_entities(spark, data_dir)
     movies = movie_table(entities)
     roles = [F.struct(F.lit(r).alias("role"), F.col(r).alias("people")) for r in ("director", "cast_member")]
     credits = movies.select("wikidata_id", F.explode(F.array(*roles)).alias("r")).select(
@@ -133,7 +132,7 @@ def movie_credits_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_people(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct cast members and directors of the movie table (HyperLogLog++)."""
-    movies = movie_table(parse_entities(read_entity_dump(spark, data_dir)))
+    movies = movies_from_dump(spark, data_dir)
     people = movies.select(
         F.explode(
             F.array(
@@ -160,3 +159,41 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         "genre_label", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
     )
 
+
+def match_genres(movies: DataFrame, details: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each dump genre and service genre that some movie holds together, with counts, shares and the best match."""
+    known = details.where(F.col("omdb_genres").isNotNull()).select(
+        "imdb_id", F.array_distinct("omdb_genres").alias("service_genres")
+    )
+    both = materialize(movies.select("imdb_id", F.array_distinct("genre").alias("genres")).join(known, "imdb_id"))
+    pairs = (
+        both.select(F.explode("genres").alias("genre"), "service_genres")
+        .select("genre", F.explode("service_genres").alias("service_genre"))
+        .groupBy("genre", "service_genre")
+        .agg(F.count("*").alias("movies"))
+    )
+    with_genre = row_tag_counts(both, "genres", "genre").withColumnRenamed("movies", "genre_movies")
+    with_service = row_tag_counts(both, "service_genres", "service_genre").withColumnRenamed("movies", "service_movies")
+    labels = genres.withColumnRenamed("wikidata_id", "genre")
+    first = Window.partitionBy("genre").orderBy(F.desc("movies"), "service_genre")
+    return (
+        pairs.join(with_genre, "genre")
+        .join(with_service, "service_genre")
+        .join(labels, "genre", "left")
+        .select(
+            "genre",
+            "genre_label",
+            "service_genre",
+            "movies",
+            (F.col("movies") / F.col("genre_movies")).alias("share_of_genre"),
+            (F.col("movies") / F.col("service_movies")).alias("share_of_service"),
+            (F.row_number().over(first) == 1).alias("best"),
+        )
+    )
+
+
+def genre_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which service genre stands for which dump genre, by the films that carry both."""
+    slim = slim_entities(spark, data_dir)
+    movies = movie_table(slim)
+    return match_genres(movies, details_from(movies, cache_from_log(spark, data_dir)), genre_labels(slim))

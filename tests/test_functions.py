@@ -106,6 +106,27 @@ def test_entity_parse_and_quarantine(spark):
     assert m["made_profit"] is True and str(m["publication_date"]) == "1999-03-04" and m["genre"] == ["Q5", "Q5"]
 
 
+def test_values_are_read_by_their_json_type(spark):
+    # Made-up values whose text alone would not tell strings from objects, arrays and numbers.
+    texts = ["[rec]", '{"id":"Q9"}', "5", "\\n", "\u00e9t\u00e9", "null"]
+    lines = [(i, _line({"id": "Q1", "labels": {"en": {"value": v}}, "claims": {"P345": [_claim(v)]}})) for i, v in enumerate(texts)]
+    lines += [
+        (10, _line({"id": "Q2", "claims": {"P345": [_claim(5), _claim("tt1")]}})),
+        (11, _line({"id": "Q3", "claims": {"P2142": [_claim(True)]}})),
+        (12, _line({"id": "Q4", "claims": {"P345": [_claim(["a"])]}})),
+        (13, _line({"id": 7, "claims": {"P345": [_claim("tt1")]}})),
+        (14, _line({"id": "Q5", "claims": {"P345": [_claim({"id": "x"}), {"mainsnak": {"datavalue": {"value": None}}}]}})),
+        (15, _line({"id": "Q6", "x": [{"id": 7}], "claims": {"P345": [_claim("tt6")]}})),
+    ]
+    dump = spark.createDataFrame(lines, "line_id long, line string")
+    found = {r["line_id"]: (r["label"], r["imdb_id"]) for r in parse_entities(dump).collect()}
+    assert [found[i] for i in range(len(texts))] == [(t, [t]) for t in texts]
+    assert found[10] == (None, ["tt1"]) and found[11][1] is None and found[12][1] is None and 13 not in found
+    assert found[14][1] == ["x"] and found[15][1] == ["tt6"]
+    reasons = {r["line_id"]: r["reason"] for r in quarantine_lines(dump).collect()}
+    assert reasons == {10: "unknown_value", 11: "unknown_value", 12: "unknown_value", 13: "no_id"}
+
+
 def test_reply_status(spark):
     # Made-up service replies, one cut short.
     bodies = [

@@ -1,10 +1,14 @@
 """Boosting, neighbour search and re-sharding on small tables with known answers."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from reelstat.models import networks
 from reelstat.models.boosting import fit_boosted
+from reelstat.models.lbfgs import distributed_objective
 from reelstat.models.neighbors import approx_knn_predict, knn_predict
+from reelstat.plans.modeling import Design, feature_importance_of
 from reelstat.plans.resharding import reshard_lines
 
 
@@ -36,3 +40,33 @@ def test_shards_hold_every_line_once_within_the_target(spark, tmp_path):
     assert sum(r.n_lines for r in found) == 500 and sum(r.n_bytes for r in found) == sum(sizes)
     assert all(0 < r.n_bytes <= 1000 for r in found) and len({r.shard for r in found}) == len(found)
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect()) == sorted(t for _, t in lines)
+
+
+def test_network_and_kernel_gradients_match_differences():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(30, 3)), rng.normal(size=30)
+    kernel = networks.FourierSVR(rng.normal(size=(3, 8)), rng.uniform(0, 6, 8), np.zeros(9))
+    for partial, size in ((networks.svr_partial(kernel, 1.0, 0.2, 30), 9), (networks.network_partial([3, 4, 2, 1], 0.1, 30), 29)):
+        w = rng.normal(size=size)
+        _, gradient = partial(w, x, y)
+        steps = 1e-6 * np.eye(size)
+        slopes = [(partial(w + s, x, y)[0] - partial(w - s, x, y)[0]) / 2e-6 for s in steps]
+        assert np.allclose(gradient, slopes, atol=1e-4)
+
+
+def test_gradients_of_many_partitions_add_up(spark):
+    rows = spark.createDataFrame([([float(i)], 1.0) for i in range(60)], "x array<double>, y double").repartition(20)
+    loss, gradient = distributed_objective(rows, lambda w, x, y: (float(x.sum()), x.sum(axis=0) * w))(np.array([2.0]))
+    assert loss == 1770.0 and gradient.tolist() == [3540.0]
+
+
+def test_only_useful_features_matter_when_shuffled(spark):
+    rows = [(i, float(i % 7), 3.0, float(i % 7), "valid" if i % 3 == 0 else "train") for i in range(90)]
+    frame = spark.createDataFrame(rows, "_row long, a double, b double, label double, side string")
+    frame = frame.withColumn("x", F.array("a", "b")).withColumn("features", array_to_vector("x"))
+    design = Design(frame, ["useful", "constant"], None)
+    model = fit_boosted(design.train, trees=3, rate=0.8)
+    first, again = (feature_importance_of(design, model).collect() for _ in range(2))
+    assert first == again
+    useful, constant = first
+    assert constant["importance"] == 0.0 and useful["importance"] > 0.5 and useful["r2"] > 0.9
