@@ -28,7 +28,8 @@ LIST_TAGS = ["genre", "director", "cast_member", "main_subject", "filming_locati
 SINGLE_TAGS = ["country_of_origin", "original_language", "series", "based_on"]
 #: Width of the hashed tag vector.
 TAG_WIDTH = 1 << 11
-PENALTY = 0.05
+#: A tag's effect is pulled towards zero as if this many average films held the tag as well.
+PRIOR_FILMS = 50
 
 
 def _tags(columns: list[str]) -> Column:
@@ -79,9 +80,11 @@ def predict_films(facts: DataFrame) -> DataFrame:
     rated, new = facts.where("actual is not null"), facts.where("actual is null")
     sums = {r["fold"]: (r["n"], r["total"]) for r in rated.groupBy("fold").agg(F.count("*").alias("n"), F.sum("actual").alias("total")).collect()}
     n, total = sum(c for c, _ in sums.values()), sum(t for _, t in sums.values())
-    ridge = LinearRegression(labelCol="actual", regParam=PENALTY, elasticNetParam=0.0, solver="l-bfgs")
 
     def predicted(train: DataFrame, films: DataFrame) -> DataFrame:
+        # MLlib divides the penalty by the deviation of the ratings.
+        strength = train.agg(PRIOR_FILMS * F.stddev_samp("actual") / F.count("*")).first()[0] or 0.0
+        ridge = LinearRegression(labelCol="actual", regParam=strength, standardization=False, solver="l-bfgs")
         return ridge.fit(train).transform(films)
 
     parts = [predicted(rated, new) if n else new.withColumn("prediction", F.lit(None).cast("double"))]

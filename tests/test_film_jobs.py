@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelstat.models.evaluate import r2
 from reelstat.plans import details, effects, exploration, extraction, preparation, reports, unrated
 from reelstat.sources.tables import AUDIENCE_RATINGS_SCHEMA, DETAIL_REPLIES_SCHEMA, ENTITY_DUMP_SCHEMA
 
@@ -243,3 +244,8 @@ def test_every_film_gets_a_rating_from_other_films(spark, films):
         [("a", 2.0), ("b", 4.0), ("c", None)], "wikidata_id string, actual double"
     ).select("*", F.lit(0).alias("fold"), F.array(F.lit("t")).alias("tags"), *[F.lit(0.0).alias(c) for c in ("age", "actors", "profit", "oscars", "awards", "nominations")])
     assert found(unrated.predict_films(facts), "wikidata_id", "prediction") == [("a", 4.0), ("b", 2.0), ("c", 3.0)]
+
+
+def test_facts_alone_tell_something_about_ratings(spark, data_root):
+    got = unrated.predict_unrated_movies(spark, f"{data_root}/sf0.1").where("rated")
+    assert r2(got, "actual") > 0.1
