@@ -66,7 +66,8 @@ def strict_spans(text: str) -> list[Span]:
     found = list(_emails(text))
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            parts = [p.lstrip("0") or "0" for p in m.group().split(".")]
+            if all(len(p) <= 3 and int(p) <= 255 for p in parts):
                 found.append((m.start(), IP, m.end()))
         for m in _CARD.finditer(text):
             digits = _NOT_DIGIT.sub("", m.group())
