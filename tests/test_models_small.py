@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelstat.models import networks
 from reelstat.models.boosting import fit_boosted
 from reelstat.models.lbfgs import distributed_objective
-from reelstat.models.neighbors import approx_knn_predict, knn_predict
+from reelstat.models.neighbors import approx_knn_predict, hashed_groups, knn_predict, tile_candidates
 from reelstat.plans.modeling import Design, feature_importance_of
 from reelstat.plans.resharding import reshard_lines
 
@@ -29,7 +29,7 @@ def test_equal_training_rows_all_count_as_neighbours(spark):
     query = spark.createDataFrame([(1, [0.0])], "qid long, x array<double>")
     want = (3 * 1.0 + 9.0 / 1.5) / (3 + 1 / 1.5)
     for search in (knn_predict, approx_knn_predict):
-        options = {"bucket_length": 100.0} if search is approx_knn_predict else {}
+        options = {"bucket_length": 100.0, "hashes": 1} if search is approx_knn_predict else {}
         assert abs(search(train, query, k=4, **options).first().prediction - want) < 1e-9
 
 
@@ -70,3 +70,19 @@ def test_only_useful_features_matter_when_shuffled(spark):
     assert first == again
     useful, constant = first
     assert constant["importance"] == 0.0 and useful["importance"] > 0.5 and useful["r2"] > 0.9
+
+
+def test_hashed_search_finds_most_neighbours_with_few_comparisons(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(40, 6))[rng.integers(0, 40, 900)] + rng.normal(scale=0.1, size=(900, 6))
+    rows = [(i, x.tolist(), float(i)) for i, x in enumerate(points)]
+    frame = spark.createDataFrame(rows, "qid long, x array<double>, y double")
+    train, query = frame.where("qid >= 200").select("x", "y"), frame.where("qid < 200").select("qid", "x")
+    in_train, in_query = hashed_groups(train, query, 4, 5, 2.0, 0, "x", "y", "qid")
+    sizes = in_train.groupBy("_g").agg(F.count("*").alias("n")).join(in_query.groupBy("_g").agg(F.count("*").alias("m")), "_g")
+    assert sizes.agg(F.sum(F.col("n") * F.col("m"))).first()[0] < 200 * 700 / 4
+
+    found = tile_candidates(in_train, in_query, 10, "x", "y", "qid").select("qid", "y").distinct().collect()
+    distances = np.linalg.norm(points[:200, None] - points[None, 200:], axis=2)
+    nearest = {(q, 200.0 + t) for q, row in enumerate(distances) for t in np.argsort(row)[:10]}
+    assert len(nearest & {(r.qid, r.y) for r in found}) >= 0.8 * len(nearest)
