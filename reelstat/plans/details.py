@@ -174,13 +174,10 @@ def detail_cache_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_BUDGET = 1000
 
 
-def fetch_order(movies: DataFrame, cache: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
-    """Movies missing from the cache, longest JSON record first, within the budget.
+def missing_films(movies: DataFrame, cache: DataFrame) -> DataFrame:
+    """Every film id that the cache doesn't answer, with the length of its JSON record.
 
-    The record length is a heuristic for how much is known about a movie, so
-    the most interesting ones are fetched before the quota runs out. Ties
-    break on imdb_id for a stable order. ``orderBy().limit()`` runs as a
-    per-partition top-k plus one small merge, never a full sort.
+    The record length is a heuristic for how much is known about a movie.
     """
     size = F.length(F.to_json(F.struct(*[F.col(c) for c in movies.columns])))
     missing = (
@@ -188,10 +185,19 @@ def fetch_order(movies: DataFrame, cache: DataFrame, budget: int = DEFAULT_BUDGE
         .join(cache.select("imdb_id"), "imdb_id", "left_anti")
         .select("imdb_id", "wikidata_id", size.alias("record_length"))
     )
-    per_id = missing.groupBy("imdb_id").agg(
+    return missing.groupBy("imdb_id").agg(
         F.max("record_length").alias("record_length"), F.min("wikidata_id").alias("wikidata_id")
     )
-    top = per_id.orderBy(F.desc("record_length"), "imdb_id").limit(budget)
+
+
+def fetch_order(movies: DataFrame, cache: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
+    """Movies missing from the cache, longest JSON record first, within the budget.
+
+    So the most interesting ones are fetched before the quota runs out. Ties
+    break on imdb_id for a stable order. ``orderBy().limit()`` runs as a
+    per-partition top-k plus one small merge, never a full sort.
+    """
+    top = missing_films(movies, cache).orderBy(F.desc("record_length"), "imdb_id").limit(budget)
     return top.select(
         F.row_number().over(_rank_window()).alias("priority"), "imdb_id", "wikidata_id", "record_length"
     )
