@@ -1,14 +1,15 @@
 """Boosting, neighbour search and re-sharding on small tables with known answers."""
 
 import numpy as np
+import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelstat.models import networks
 from reelstat.models.boosting import fit_boosted
 from reelstat.models.lbfgs import distributed_objective
-from reelstat.models.neighbors import approx_knn_predict, hashed_groups, knn_predict, tile_candidates
-from reelstat.plans.modeling import Design, feature_importance_of
+from reelstat.models.neighbors import approx_candidates, approx_knn_predict, hashed_groups, knn_predict, tile_candidates
+from reelstat.plans.modeling import Design, design_from_tables, feature_importance_of
 from reelstat.plans.resharding import reshard_lines
 
 
@@ -29,7 +30,7 @@ def test_equal_training_rows_all_count_as_neighbours(spark):
     query = spark.createDataFrame([(1, [0.0])], "qid long, x array<double>")
     want = (3 * 1.0 + 9.0 / 1.5) / (3 + 1 / 1.5)
     for search in (knn_predict, approx_knn_predict):
-        options = {"bucket_length": 100.0, "hashes": 1} if search is approx_knn_predict else {}
+        options = {"bucket_length": 100.0} if search is approx_knn_predict else {}
         assert abs(search(train, query, k=4, **options).first().prediction - want) < 1e-9
 
 
@@ -86,3 +87,23 @@ def test_hashed_search_finds_most_neighbours_with_few_comparisons(spark):
     distances = np.linalg.norm(points[:200, None] - points[None, 200:], axis=2)
     nearest = {(q, 200.0 + t) for q, row in enumerate(distances) for t in np.argsort(row)[:10]}
     assert len(nearest & {(r.qid, r.y) for r in found}) >= 0.8 * len(nearest)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_default_hashing_finds_nine_tenths_of_the_neighbours_of_films(spark, data_root, size):
+    design = design_from_tables(spark, f"{data_root}/{size}")
+    train = design.train.select("x", F.col("_row").cast("double").alias("y"))
+    query = design.valid.select(F.col("_row").alias("qid"), "x")
+    found = {(r.qid, r.y) for r in approx_candidates(train, query).select("qid", "y").distinct().collect()}
+    rows, asked = train.collect(), query.collect()
+    points, ids = np.array([r.x for r in rows]), [r.y for r in rows]
+    nearest = {(q.qid, ids[t]) for q in asked for t in np.argsort(np.linalg.norm(points - np.array(q.x), axis=1))[:10]}
+    recall = len(nearest & found) / len(nearest)
+    assert recall >= 0.9, recall
+
+
+def test_rows_far_from_all_others_are_searched_exactly(spark):
+    train = spark.createDataFrame([([float(i), 1.0], float(i)) for i in range(30)], "x array<double>, y double")
+    query = spark.createDataFrame([(1, [-900.0, 700.0]), (2, [3.0, 1.0])], "qid long, x array<double>")
+    want, got = ({r.qid: r.prediction for r in search(train, query, k=4).collect()} for search in (knn_predict, approx_knn_predict))
+    assert got.keys() == want.keys() and abs(got[1] - want[1]) < 1e-9
