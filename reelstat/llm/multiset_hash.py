@@ -5,11 +5,12 @@ fingerprint is the sum of its paragraphs' vectors, lane by lane, modulo a power
 of two. So the order of paragraphs does not matter, and a paragraph can be
 added or taken away by adding or subtracting its vector.
 
-The vector has two parts. 16 lanes modulo 2^32 are a cryptographic hash of the
-whole paragraph; they differ as soon as any paragraph does. 128 lanes modulo
-2^16 are sums of +1 and -1 hashed from the paragraph's three-word sequences;
-the squared distance of two such sums estimates how many sequences differ, which
-gives a likeness between 0 and 1 (standard error about 0.09).
+The vector has two parts, both of lanes modulo 2^32. 16 lanes are a
+cryptographic hash of the whole paragraph; they differ as soon as any paragraph
+does. 128 lanes are sums of +1 and -1 hashed from the paragraph's three-word
+sequences; the squared distance of two such sums estimates how many sequences
+differ, which gives a likeness between 0 and 1 (standard error about 0.09). No
+text that fits in a row has enough sequences for a sum to overflow.
 
 Null text counts as empty, which is one empty paragraph.
 """
@@ -59,7 +60,7 @@ def fingerprint(text: str) -> Fingerprint:
     digests = b"".join([hashlib.blake2b(p).digest() for p in paragraphs])
     exact = np.frombuffer(digests, dtype="<u4").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.uint32)
     likeness = sum((_signs(p.split()) for p in paragraphs), np.zeros(LIKENESS_LANES, dtype=np.int64))
-    return exact, likeness.astype(np.uint16)
+    return exact, likeness.astype(np.uint32)
 
 
 def add(a: Fingerprint, b: Fingerprint) -> Fingerprint:
@@ -73,14 +74,14 @@ def remove(a: Fingerprint, b: Fingerprint) -> Fingerprint:
 
 
 def to_hex(f: Fingerprint) -> str:
-    return (f[0].astype("<u4").tobytes() + f[1].astype("<u2").tobytes()).hex()
+    return (f[0].astype("<u4").tobytes() + f[1].astype("<u4").tobytes()).hex()
 
 
 def likeness(a: Fingerprint, b: Fingerprint) -> float:
     """The estimated share of word sequences that both have: 1 for equal fingerprints, near 0 for unrelated ones."""
     if np.array_equal(a[0], b[0]):
         return 1.0
-    x, y = (f[1].view(np.int16).astype(np.float64) for f in (a, b))
+    x, y = (f[1].view(np.int32).astype(np.float64) for f in (a, b))
     size = x @ x + y @ y
     return float(np.clip(2 * (x @ y) / size, 0.0, 1.0)) if size else 0.0
 

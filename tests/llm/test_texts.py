@@ -138,8 +138,13 @@ def test_fingerprints_ignore_order_and_can_be_edited():
     assert abs(multiset_hash.likeness(f(a), f(half)) - 0.5) < 0.3 and multiset_hash.likeness(f(a), f(b)) < 0.35
 
 
+def test_likeness_of_a_sequence_repeated_very_often():
+    often, half = (multiset_hash.fingerprint("word " * n) for n in (40_002, 20_002))
+    assert abs(multiset_hash.likeness(often, half) - 0.8) < 1e-9
+
+
 def test_fingerprints_of_odd_rows(odd_docs):
-    assert multiset_hash.fingerprints(odd_docs).where("length(fingerprint) = 640").count() == odd_docs.count()
+    assert multiset_hash.fingerprints(odd_docs).where("length(fingerprint) = 1152").count() == odd_docs.count()
 
 
 def test_gradients_match_numeric_ones():
