@@ -89,8 +89,8 @@ _SPELT = re.compile(
 )
 #: Common last parts of host names.
 TOP_DOMAINS = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "uk", "eu")
-#: Most neighbouring digit groups that one number has.
-MOST_GROUPS = 6
+#: Most digits that one number has.
+MOST_DIGITS = 19
 
 
 def proposals(text: str) -> Iterator[Span]:
@@ -104,9 +104,10 @@ def proposals(text: str) -> Iterator[Span]:
         groups = [(g.start(), g.end(), len(_NOT_DIGIT.sub("", g.group()))) for g in _GROUP.finditer(text, *run.span())]
         for i, (start, _, _) in enumerate(groups):
             digits = 0
-            for _, end, n in groups[i : i + MOST_GROUPS]:
+            # Every group has a digit, so no number has more groups than digits.
+            for _, end, n in groups[i : i + MOST_DIGITS]:
                 digits += n
-                if digits > 19:
+                if digits > MOST_DIGITS:
                     break
                 if 4 <= digits <= 12 and text.count(".", start, end) == 3:
                     yield start, IP, end
@@ -154,14 +155,15 @@ def features(text: str, span: Span) -> list[float]:
         len(near & set(CUES[kind])),
         len(near & set(OTHER_CUES)),
         bool(before) and not before.isspace(),
+        text[max(0, start - 2) : max(0, start - 1)].isdigit(),
         bool(after) and (after.isdigit() or after in "-/" or text[end : end + 2][1:].isdigit()),
         len(inside),
         kind == EMAIL and re.split(r"[^A-Za-z]+", inside.rstrip(")]"))[-1].lower() in TOP_DOMAINS,
     ]
 
 
-def _example_texts(rng: np.random.Generator, count: int) -> Iterator[tuple[str, Span | None]]:
-    """Made-up sentences, each with the span of its personal data or with none."""
+def _example_texts(rng: np.random.Generator, count: int) -> Iterator[tuple[str, list[Span]]]:
+    """Made-up sentences, each with the spans of its personal data."""
 
     def number(pattern: str) -> str:
         return re.sub("#", lambda _: str(rng.integers(0, 10)), pattern)
@@ -172,12 +174,14 @@ def _example_texts(rng: np.random.Generator, count: int) -> Iterator[tuple[str,
     names = ("anna", "li.wei", "omar", "j.smith", "sales", "kontakt")
     hosts = ("example", "mail", "firma", "corp-net")
     personal = {
-        PHONE: ("(###) ###-####", "###-###-####", "0## ### ## ##", "00## ### ######", "### ### ####", "+## ### ######"),
+        PHONE: ("(###) ###-####", "###-###-####", "0## ### ## ##", "00## ### ######", "### ### ####", "+## ### ######",
+                "00 ## # ## ## ## ##", "0# ## ## ## ##", "# # # # # # # # # #", "0 # # # # # # # # #", "0 0 # # # # # # # # # # #"),
         CARD: ("#### #### #### ####", "####-####-####-####", "################", "#### ###### #####"),
     }
     other = (
         "20##-0#-1#", "1#/0#/20##", "20##-0#-1# 1#:##", "#.#.#", "#.##.#.#.#", "# ### ###", "###.##", "########", "##############",
         "################", "#### #### #### ####", "978-#-##-######-#", "#-##", "### ###", "####-####", "######-##", "##.##.20##", "#.#.####.###",
+        "# # # # # # #", "# # # # # # # # # # # # # # # # # # # # # #", "## ## # ## ## # ##", "19## 19## 20## 20##",
     )
     for _ in range(count):
         kind = int(rng.integers(-4, 4))
@@ -191,26 +195,31 @@ def _example_texts(rng: np.random.Generator, count: int) -> Iterator[tuple[str,
             value, cue = ".".join(str(x) for x in rng.integers(0, 256, 4)), pick(CUES[kind])
         else:
             value, cue = number(pick(personal[kind])), pick(CUES[kind])
+            if kind == CARD and rng.random() < 0.5:
+                # Only one number in ten passes the check by chance.
+                value = next(v for d in range(10) if luhn(_NOT_DIGIT.sub("", v := f"{value[:-1]}{d}")))
         if rng.random() < 0.5:
             lead = f"{lead} {cue}"
-        text = f"{lead} {value}{pick((' ', '. ', ', '))}{pick(('which was', 'und', 'que'))}"
-        at = len(lead) + 1
+        # Some numbers are directly followed by another.
+        times = 2 if kind in (CARD, PHONE) and rng.random() < 0.15 else 1
+        text = f"{lead} {' '.join([value] * times)}{pick((' ', '. ', ', '))}{pick(('which was', 'und', 'que'))}"
+        starts = [len(lead) + 1 + i * (len(value) + 1) for i in range(times)]
         valid = kind >= 0 and (kind != CARD or luhn(_NOT_DIGIT.sub("", value)))
-        yield text, (at, kind, at + len(value)) if valid else None
+        yield text, [(at, kind, at + len(value)) for at in starts] if valid else []
     # Plain prose with "at" and "dot" in it is not an address.
     words = ("look", "the", "noon", "your", "line", "home", "red", "and", "this", "point", "into")
     for _ in range(count // 20):
-        yield f"{pick(words)} at {pick(words)} dot {pick(words)} {pick(words)}", None
+        yield f"{pick(words)} at {pick(words)} dot {pick(words)} {pick(words)}", []
 
 
 @cache
 def trained(count: int = 4000) -> tuple[BoostedTrees, tuple[float, ...]]:
     """The trees and the threshold of each kind; two thirds of the examples train, the rest calibrate."""
     rows, labels = [], []
-    for text, span in _example_texts(np.random.default_rng(7), count):
+    for text, spans in _example_texts(np.random.default_rng(7), count):
         for proposed in proposals(text):
             rows.append(features(text, proposed))
-            labels.append(proposed == span)
+            labels.append(proposed in spans)
     x, y = np.array(rows, dtype=np.float64), np.array(labels, dtype=np.float64)
     held = np.arange(len(x)) % 3 == 0
     model = fit(x[~held], y[~held])

@@ -109,6 +109,15 @@ def test_model_adds_loose_formats_and_leaves_other_numbers():
     assert added == [[("(243) 555-5526", personal_data.PHONE)], [("anna (at) example (dot) com", personal_data.EMAIL)], [], []]
 
 
+def test_numbers_of_many_groups_are_found_whole():
+    model, thresholds = personal_data.trained()
+    # Made-up numbers, some next to each other.
+    numbers = ["00 33 1 23 45 67 89", "5 5 5 1 2 3 4 5 6 7", "0 6 1 2 3 4 5 6 7 8", "4111111111111111 4111111111111111"]
+    texts = [f"phone {n} today" for n in numbers[:3]] + [f"note {numbers[3]} und"]
+    added = [[t[a:b] for a, _, b in sorted(more)] for t, (_, more) in zip(texts, personal_data.find_spans(texts, model, thresholds))]
+    assert added == [[n] for n in numbers[:3]] + [numbers[3].split()]
+
+
 def test_personal_data_of_odd_rows(odd_docs):
     assert personal_data.find_personal_data(odd_docs).where("base is not null").count() == odd_docs.count()
 
