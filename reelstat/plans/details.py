@@ -218,7 +218,7 @@ Fetcher = Callable[[str], str]
 
 
 def fetch_replies(todo: DataFrame, fetch: Callable[[], Fetcher]) -> DataFrame:
-    """Call the remote service for each id of ``todo``, by priority, and return the replies.
+    """Call the remote service for each id of ``todo``, longest record first, and return the replies.
 
     ``fetch`` builds a client: a function from imdb_id to the reply text. One
     task makes all calls of a run (a day's budget), so they keep their order
@@ -248,7 +248,7 @@ def fetch_replies(todo: DataFrame, fetch: Callable[[], Fetcher]) -> DataFrame:
                     stopped = True
             yield pd.DataFrame(out, columns=["request_id", "imdb_id", "fetched_at", "body"])
 
-    return todo.repartition(1).sortWithinPartitions("priority").mapInPandas(
+    return todo.repartition(1).sortWithinPartitions(F.desc("record_length"), "imdb_id").mapInPandas(
         run, "request_id bigint, imdb_id string, fetched_at timestamp, body string"
     )
 
@@ -257,22 +257,28 @@ def enrich_incremental(
     spark: SparkSession,
     movies: DataFrame,
     cache_root: str,
-    fetch: Callable[[], Fetcher],
-    budget: int = DEFAULT_BUDGET,
+    fetch: Callable[[DataFrame], DataFrame],
+    budget: int | None = DEFAULT_BUDGET,
     cache_path: str | None = None,
 ) -> tuple[str, DataFrame]:
     """One enrichment run: look up, fetch misses within budget, append, merge.
 
+    ``fetch`` takes the films to ask for (``imdb_id``, ``wikidata_id``,
+    ``record_length``) and returns their replies (``request_id``, ``imdb_id``,
+    ``fetched_at``, ``body``): ``fetch_replies`` with a client, or any other
+    step, such as a join to replies at hand. Without a budget it gets all
+    missing films.
+
     Returns the path of the new cache version and the details table of the
     movies found so far. A later run starting from that cache version only
     fetches the movies still missing, so runs resume where the quota stopped.
     """
     cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path) if cache_path else None
     empty = spark.createDataFrame([], CACHE_SCHEMA)
-    todo = fetch_order(movies, cache if cache is not None else empty, budget)
-    fetched = fetch_replies(todo, fetch)
+    known = cache if cache is not None else empty
+    todo = missing_films(movies, known) if budget is None else fetch_order(movies, known, budget)
     log_path = f"{cache_root}/fetched-{uuid.uuid4().hex[:12]}"
-    write_parquet(fetched, log_path)
+    write_parquet(fetch(todo), log_path)
     merged = merge_cache(cache, spark.read.parquet(log_path))
     path = write_cache_version(spark, cache_root, merged)
     new_cache = spark.read.schema(CACHE_SCHEMA).parquet(path)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from functools import partial
 
 import numpy as np
 import pytest
@@ -223,7 +224,7 @@ def test_enrichment_resumes_after_the_quota(spark, films, tmp_path):
 
             return fetch
 
-        return build
+        return partial(details.fetch_replies, fetch=build)
 
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     cache, some = details.enrich_incremental(spark, movies, str(tmp_path / "cache"), client(2, first))
@@ -236,6 +237,16 @@ def test_enrichment_resumes_after_the_quota(spark, films, tmp_path):
     assert ids.distinct().count() == 4
 
 
+def test_enrichment_by_a_join_to_replies_at_hand(spark, films, tmp_path):
+    movies = extraction.movies_from_dump(spark, films)
+    rows = [(n, f"tt{n}", json.dumps(FOUND)) for n in (1, 3, 4, 9)]
+    replies = spark.createDataFrame(rows, "request_id long, imdb_id string, body string").withColumn("fetched_at", F.current_timestamp())
+    _, got = details.enrich_incremental(
+        spark, movies, str(tmp_path / "cache"), lambda todo: replies.join(todo, "imdb_id", "left_semi"), budget=None
+    )
+    assert sorted(r.imdb_id for r in got.collect()) == ["tt1", "tt3", "tt4"]
+
+
 def test_every_film_gets_a_rating_from_other_films(spark, films):
     got = {r["wikidata_id"]: r for r in unrated.predict_unrated_movies(spark, films).collect()}
     assert {q: r["actual"] for q, r in got.items()} == {"Q1": 4.0, "Q2": 2.5, "Q3": 1.0, "Q4": 2.5}
