@@ -108,8 +108,14 @@ def keep_known_languages(
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages with at least ``least_score``."""
+    """The rows of ``docs`` whose text is in one of the languages with at least ``least_score``.
+
+    If no document has a label, there is nothing to learn languages from, and
+    every row whose text has a letter is kept.
+    """
     languages, network = _learned(docs, id_column, text_column, lang_column)
+    if network is None:
+        return docs.where(text_of(docs, text_column).rlike(r"\p{L}"))
     name = free_name(docs, "found_language")
     rows = docs.withColumn(name, language_of(text_of(docs, text_column), languages, network))
     return rows.where((F.col(f"{name}.lang") != UNKNOWN) & (F.col(f"{name}.score") >= least_score)).drop(name)

@@ -186,4 +186,7 @@ def test_languages_of_held_out_documents(spark, odd_docs):
     assert found[500].lang_pred == found[501].lang_pred == "und"
     kept = keep_known_languages(odd_docs, 0.0)
     assert kept.columns == odd_docs.columns and 0 < kept.count() < odd_docs.count()
+    unlabelled = odd_docs.where("lang is null")
+    with_letters = {r.doc_id for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")}
+    assert {r.doc_id for r in keep_known_languages(unlabelled, 0.5).collect()} == with_letters != set()
     assert predict_languages(odd_docs.where("lang is null")).where("lang_pred = 'und'").count() > 0
