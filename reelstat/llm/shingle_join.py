@@ -56,7 +56,7 @@ MAP_WORDS = 8
 ROOM = 32
 #: Sets that are compared with one copy of a set.
 COMPARED = 1000
-#: Leaders of a shingle in each round of forming groups.
+#: Leaders of a shingle in each round of forming groups; the matrix finds what they leave.
 LEADERS = (1, 16)
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -178,8 +178,10 @@ def links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     return _saved(both.where(shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * least_percent).select("a", "b"), "links")
 
 
-def grouped(sets: DataFrame, found: DataFrame) -> DataFrame:
+def grouped(sets: DataFrame, found: DataFrame | None) -> DataFrame:
     """(node, n, bits, group, size) for every set: its group of linked sets, and the number of members."""
+    if found is None:
+        return sets.select("node", "n", "bits", F.col("node").alias("group"), F.lit(1).cast("long").alias("size"))
     roots = connected_components(found)
     joined = sets.join(roots, "node", "left").withColumn("group", F.coalesce("root", "node"))
     sizes = joined.groupBy("group").agg(F.count("*").alias("size"))
@@ -253,13 +255,15 @@ def similar_documents(
     active = sets.join(leads.select("node").distinct(), "node", "left_semi")
     whole = whole_sets(texts, active)
 
-    found = whole.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    for leaders in LEADERS:
-        shared = shared_by_groups(leads, grouped(whole, found))
-        found = found.unionByName(links(pairs_with_leaders(shared, leaders), whole, least_percent))
-    groups = grouped(whole, found)
-    last = pairs_by_matrix(shared_by_groups(leads, groups), groups, least_percent)
-    roots = connected_components(found.unionByName(links(last, whole, least_percent)))
+    groups, found = grouped(whole, None), None
+    for leaders in (*LEADERS, None):
+        shared = shared_by_groups(leads, groups)
+        pairs = pairs_with_leaders(shared, leaders) if leaders else pairs_by_matrix(shared, groups, least_percent)
+        more = links(pairs, whole, least_percent)
+        found = found.unionByName(more) if found else more
+        if leaders:
+            groups = grouped(whole, found)
+    roots = connected_components(found)
 
     labelled = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))
     smallest = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
