@@ -158,24 +158,29 @@ def may_hold(n: str, bits: str, union: str, least_percent: int) -> Column:
     return missing_bits(bits, union) * 100 <= F.col(n) * (100 - least_percent)
 
 
+def possible_links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sizes and bit maps allow a link."""
+    one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits")) for c in "ab")
+    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * least_percent
+    bound = may_hold("a_n", "a_bits", "b_bits", least_percent) & may_hold("b_n", "b_bits", "a_bits", least_percent)
+    return pairs.join(one, "a").join(other, "b").where(alike & bound).select("a", "b")
+
+
 def links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     """Those pairs (a, b) of ``sets`` whose shingles are similar enough, compared whole.
 
     A set that meets very many others is copied, so that no task compares more
     than a few of them with it.
     """
-    one, other = (
-        sets.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits"), F.col("shingles").alias(f"{c}_set"))
-        for c in "ab"
-    )
+    pairs = _saved(possible_links(pairs, sets, least_percent), "candidates")
+    one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     crowds = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED).alias("copies"))
     dealt = pairs.join(crowds, "b").withColumn("copy", F.pmod(F.xxhash64("a"), F.col("copies"))).drop("copies")
     copied = other.join(crowds, "b").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)))
-    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * least_percent
-    bound = may_hold("a_n", "a_bits", "b_bits", least_percent) & may_hold("b_n", "b_bits", "a_bits", least_percent)
-    both = dealt.join(one, "a").join(copied.drop("copies"), ["b", "copy"]).where(alike & bound)
+    both = dealt.join(one, "a").join(copied.drop("copies"), ["b", "copy"])
     shared = F.size(F.array_intersect("a_set", "b_set"))
-    return _saved(both.where(shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * least_percent).select("a", "b"), "links")
+    alike = shared * 100 >= (F.size("a_set") + F.size("b_set") - shared) * least_percent
+    return _saved(both.where(alike).select("a", "b"), "links")
 
 
 def grouped(sets: DataFrame, found: DataFrame | None) -> DataFrame:
