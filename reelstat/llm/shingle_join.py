@@ -7,11 +7,11 @@ whole, and no link between different sets is lost:
 
 1. Documents with equal sets become one node.
 2. Shingles are put in one order for all documents, frequent ones last. Two
-   linked sets then share a shingle among the first fifth of either one, so only
-   those are joined on.
-3. Each set is compared with a leader of every such shingle, one of the sets that
-   have it, and then with a few more leaders from other groups. Sets linked in
-   this way form groups of similar documents.
+   linked sets then share one of the shingles that fill the first fifth of either
+   one, and a few more if a little more than a fifth is taken. Only those are
+   joined on, and sets that share too few of them with any other are done with.
+3. Each set is compared with a few leaders of every such shingle, sets that have
+   it too. Sets linked in this way form groups of similar documents.
 4. A group's rows of the matrix are its leading shingles, and with them goes the
    union of its members' tokens, as a bit map. A set from another group that
    shares a leading shingle is held against the union: if over a fifth of its
@@ -50,6 +50,8 @@ FREQUENT = 1 << 17
 #: Shingles that a task counts at a time, and how often one must occur among them to be handed on.
 COUNTED = 1 << 21
 REPEATED = 3
+#: One in so many shingles of a set leads it beyond those needed, and linked sets share as many more.
+MORE = 20
 #: 64-bit words of a token bit map.
 MAP_WORDS = 8
 #: Members that share one token union.
@@ -57,7 +59,7 @@ ROOM = 32
 #: Sets that are compared with one copy of a set.
 COMPARED = 1000
 #: Leaders of a shingle in each round of forming groups; the matrix finds what they leave.
-LEADERS = (1, 16)
+LEADERS = (16,)
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _ODD = 0x9E3779B97F4A7C15
@@ -88,7 +90,7 @@ def leading(shingles: np.ndarray, frequent: np.ndarray, places: np.ndarray, leas
     at[at == len(frequent)] = 0
     known = frequent[at] == shingles if len(frequent) else np.zeros(len(shingles), dtype=bool)
     late = np.where(known, places[at] + 1 if len(frequent) else 0, 0)
-    return shingles[np.argsort(late, kind="stable")][: most_missing(len(shingles), least_percent) + 1]
+    return shingles[np.argsort(late, kind="stable")][: most_missing(len(shingles), least_percent) + 1 + len(shingles) // MORE]
 
 
 def bit_map(shingles: np.ndarray) -> np.ndarray:
@@ -158,12 +160,10 @@ def may_hold(n: str, bits: str, union: str, least_percent: int) -> Column:
     return missing_bits(bits, union) * 100 <= F.col(n) * (100 - least_percent)
 
 
-def possible_links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Those pairs (a, b) whose sizes and bit maps allow a link."""
-    one, other = (sets.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("bits").alias(f"{c}_bits")) for c in "ab")
-    alike = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * least_percent
-    bound = may_hold("a_n", "a_bits", "b_bits", least_percent) & may_hold("b_n", "b_bits", "a_bits", least_percent)
-    return pairs.join(one, "a").join(other, "b").where(alike & bound).select("a", "b")
+def may_be_linked(least_percent: int) -> Column:
+    """Whether sizes and bit maps allow a link between the sets of columns n, bits and b_n, b_bits."""
+    alike = F.least("n", "b_n") * 100 >= F.greatest("n", "b_n") * least_percent
+    return alike & may_hold("n", "bits", "b_bits", least_percent) & may_hold("b_n", "b_bits", "bits", least_percent)
 
 
 def links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -172,7 +172,7 @@ def links(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
     A set that meets very many others is copied, so that no task compares more
     than a few of them with it.
     """
-    pairs = _saved(possible_links(pairs, sets, least_percent), "candidates")
+    pairs = _saved(pairs, "candidates")
     one, other = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
     crowds = pairs.groupBy("b").agg(F.ceil(F.count("*") / COMPARED).alias("copies"))
     dealt = pairs.join(crowds, "b").withColumn("copy", F.pmod(F.xxhash64("a"), F.col("copies"))).drop("copies")
@@ -195,52 +195,66 @@ def grouped(sets: DataFrame, found: DataFrame | None) -> DataFrame:
 
 def shared_by_groups(leads: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``leads`` whose shingle leads sets of several groups, with the columns of ``groups``."""
-    rows = leads.join(groups, "node")
+    rows = leads.join(groups.select("node", "group"), "node")
     mixed = rows.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    return _saved(rows.join(mixed.select("shingle"), "shingle", "left_semi"), "matrix-rows")
+    return _saved(leads.join(mixed.select("shingle"), "shingle", "left_semi").join(groups, "node"), "matrix-rows")
 
 
-def pairs_with_leaders(rows: DataFrame, leaders: int) -> DataFrame:
-    """Each set with up to ``leaders`` sets that share one of its leading shingles, from groups no smaller than its own."""
+def pairs_with_leaders(rows: DataFrame, leaders: int, least_percent: int) -> DataFrame:
+    """Pairs that may be linked: each set and up to ``leaders`` sets that share one of its leading shingles.
+
+    A set only meets leaders of other groups, and none from a smaller group.
+    """
     seat = F.pmod(F.xxhash64("node"), F.lit(leaders))
-    chosen = rows.groupBy("shingle", seat.alias("seat")).agg(F.min(F.struct("node", "group", "size")).alias("leader"))
-    chosen = chosen.select("shingle", F.col("leader.node").alias("b"), F.struct("leader.size", "leader.group").alias("b_group"))
-    met = rows.select("shingle", F.col("node").alias("a"), F.struct("size", "group").alias("a_group")).join(chosen, "shingle")
-    return met.where("a_group < b_group").select("a", "b").distinct()
+    chosen = rows.groupBy("shingle", seat.alias("seat")).agg(F.min(F.struct("node", "size", "group", "n", "bits")).alias("b"))
+    chosen = chosen.select(
+        F.col("shingle").alias("b_shingle"), F.struct("b.size", "b.group").alias("b_group"), F.col("b.node").alias("b"),
+        F.col("b.n").alias("b_n"), F.col("b.bits").alias("b_bits"),
+    )
+    met = (rows["shingle"] == chosen["b_shingle"]) & (F.struct("size", "group") < F.col("b_group")) & may_be_linked(least_percent)
+    return rows.join(chosen, met).select(F.col("node").alias("a"), "b").distinct()
 
 
 def pairs_by_matrix(rows: DataFrame, groups: DataFrame, least_percent: int) -> DataFrame:
     """All pairs of sets from different groups that may be linked: members of groups whose token union allows it."""
-    members = groups.withColumn("room", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / ROOM)))
-    used = members.join(rows.select("group").distinct(), "group", "left_semi")
-    unions = used.groupBy("group", "size", "room").agg(F.array(*(F.bit_or(F.col("bits")[i]) for i in range(MAP_WORDS))).alias("union"))
-    room = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / ROOM))
-    matrix = rows.select("shingle", "group", room.alias("room")).distinct().join(unions, ["group", "room"])
-    matrix = matrix.select("shingle", F.struct("size", "group").alias("other"), F.col("room").alias("other_room"), "union")
-    asked = rows.withColumn("own", F.struct("size", "group"))
-    opened = asked.join(matrix, "shingle").where((F.col("own") < F.col("other")) & may_hold("n", "bits", "union", least_percent))
-    opened = opened.select(F.col("node").alias("a"), F.col("other.group").alias("group"), F.col("other_room").alias("room")).distinct()
-    return opened.join(used.select("group", "room", F.col("node").alias("b")), ["group", "room"]).select("a", "b")
-
-
-def leading_rows(sets: DataFrame) -> DataFrame:
-    """(shingle, node) for the leading shingles that several sets have."""
+    room = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / ROOM)).alias("b_room")
+    members = groups.select(
+        F.col("group").alias("b_group"), room, F.col("size").alias("b_size"), F.col("node").alias("b"), F.col("n").alias("b_n"),
+        F.col("bits").alias("b_bits"),
+    )
+    union = F.array(*(F.bit_or(F.col("b_bits")[i]) for i in range(MAP_WORDS))).alias("union")
+    unions = members.groupBy("b_group", "b_size", "b_room").agg(union)
+    matrix = rows.select(F.col("shingle").alias("b_shingle"), F.col("group").alias("b_group"), room).distinct().join(unions, ["b_group", "b_room"])
+    larger = F.struct("size", "group") < F.struct("b_size", "b_group")
+    opens = (rows["shingle"] == matrix["b_shingle"]) & larger & may_hold("n", "bits", "union", least_percent)
+    opened = rows.join(matrix, opens).select("node", "n", "bits", F.col("b_group").alias("other"), F.col("b_room").alias("room")).distinct()
+    inside = (opened["other"] == members["b_group"]) & (opened["room"] == members["b_room"]) & may_be_linked(least_percent)
+    return opened.join(members, inside).select(F.col("node").alias("a"), "b")
+
+
+def leading_rows(sets: DataFrame, least_percent: int) -> DataFrame:
+    """(shingle, node) for the leading shingles that several sets have, of sets that have enough of those to be linked."""
     rows = sets.select(F.explode("first").alias("shingle"), "node")
     several = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    return _saved(rows.join(several, "shingle", "left_semi"), "leading")
+    rows = _saved(rows.join(several, "shingle", "left_semi"), "several")
+    smallest = F.floor(F.col("n") * least_percent / 100)
+    enough = rows.groupBy("node").agg(F.count("*").alias("shared")).join(sets.select("node", "n"), "node")
+    enough = enough.where(F.col("shared") > F.floor(smallest / MORE)).select("node")
+    return _saved(rows.join(enough, "node", "left_semi"), "leading")
 
 
 def whole_sets(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """``sets`` with their ``shingles``, for which one text of each is read again."""
+    """(node, shingles) for ``sets``, for which one text of each is read again."""
 
     @F.pandas_udf("array<long>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([shingle_set(t).view(np.int64) for t in batch], index=batch.index)
 
-    at = texts["id"].eqNullSafe(sets["at.id"]) & (texts["text_key"] == sets["at.text_key"])
-    found = texts.join(sets, at).select("node", "n", "bits", "text").dropDuplicates(["node"])
-    return _saved(found.select("node", "n", "bits", whole("text").alias("shingles")), "sets")
+    wanted = _saved(sets.select("node", F.col("at.id").alias("at_id"), F.col("at.text_key").alias("at_key")), "wanted")
+    at = texts["id"].eqNullSafe(wanted["at_id"]) & (texts["text_key"] == wanted["at_key"])
+    found = texts.join(wanted, at).select("node", "text").dropDuplicates(["node"])
+    return _saved(found.select("node", whole("text").alias("shingles")), "sets")
 
 
 def similar_documents(
@@ -256,18 +270,18 @@ def similar_documents(
         *(F.first(c).alias(c) for c in ("n", "bits", "first")),
     )
     sets = _saved(sets.withColumn("node", F.monotonically_increasing_id()), "distinct")
-    leads = leading_rows(sets)
-    active = sets.join(leads.select("node").distinct(), "node", "left_semi")
+    leads = leading_rows(sets, least_percent)
+    active = _saved(sets.join(leads.select("node").distinct(), "node", "left_semi").select("node", "n", "bits", "at"), "active")
     whole = whole_sets(texts, active)
 
-    groups, found = grouped(whole, None), None
+    groups, found = grouped(active, None), None
     for leaders in (*LEADERS, None):
         shared = shared_by_groups(leads, groups)
-        pairs = pairs_with_leaders(shared, leaders) if leaders else pairs_by_matrix(shared, groups, least_percent)
+        pairs = pairs_with_leaders(shared, leaders, least_percent) if leaders else pairs_by_matrix(shared, groups, least_percent)
         more = links(pairs, whole, least_percent)
         found = found.unionByName(more) if found else more
         if leaders:
-            groups = grouped(whole, found)
+            groups = grouped(active, found)
     roots = connected_components(found)
 
     labelled = sets.join(roots, "node", "left").select("digest", "first_id", F.coalesce("root", "node").alias("root"))

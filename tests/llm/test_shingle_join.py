@@ -51,7 +51,7 @@ def made_up_texts(seed):
     return texts
 
 
-@pytest.mark.parametrize("seed, leaders", [(1, (1, 16)), (3, ())])
+@pytest.mark.parametrize("seed, leaders", [(1, (4,)), (3, ())])
 def test_components_match_a_comparison_of_all_pairs(spark, monkeypatch, seed, leaders):
     monkeypatch.setattr(shingle_join, "LEADERS", leaders)
     rows = list(enumerate(made_up_texts(seed)))
