@@ -2,8 +2,8 @@
 
 All jobs share one design: the feature table, a split from the seed and the
 movie id, and a standardization fitted on the training rows. Fitting is
-distributed throughout: MLlib trees and boosting, L-BFGS with per-partition
-gradients for the network and the kernel machine, and a tiled join for the
+distributed throughout: boosting from histograms that the tasks add up, L-BFGS
+with per-partition gradients for the network and the kernel machine, and a tiled join for the
 exact neighbours. Only model weights and small summaries reach the driver.
 """
 
@@ -16,12 +16,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstat.models import boosting, networks, neighbors, splits
+from reelstat.models import boosting, networks, neighbors, splits, tuning
 from reelstat.models.design import KEY, TARGET, Scaler, feature_frame, feature_names, fit_scaler
 from reelstat.models.evaluate import r2
 from reelstat.models.pca import principal_components
 from reelstat.operators.ranking import dense_codes
-from reelstat.plans.preparation import features_from_tables, materialize
+from reelstat.plans.preparation import FEATURE_CSV_SCHEMA, feature_table, features_from_tables, materialize
+from reelstat.session import run_dir
+from reelstat.sources.files import read_csv
 
 
 @dataclass
@@ -273,36 +275,57 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tuning
 
 
-def tune_of(d: Design, seed: int = 0, parallelism: int = 8):
-    """Grid search on the training rows, then the best candidate refitted and scored."""
-    from reelstat.models import tuning
-
-    folds = splits.folds_of(d.frame.select(KEY, "side").distinct(), KEY, seed)
-    base = d.train.select(KEY, "label", *[f"f{i}" for i in range(len(d.names))])
-    scores = tuning.grid_search(base, d.names, folds, parallelism=parallelism, seed=seed)
-    best = tuning.best_of(scores)
-    model = tuning.fit_candidate(best, d.train, seed)
-    valid_r2 = r2(tuning.predict(model, d.valid))
-    rows = [
-        (c.loss, c.learning_rate, c.max_depth, c.min_leaf, c.feature_share, s, c == best, valid_r2 if c == best else None)
-        for c, s in scores.items()
-    ]
-    return rows, best, scores[best], valid_r2, model
-
-
 TUNE_SCHEMA = (
     "loss string, learning_rate double, max_depth int, min_leaf int, feature_share double, "
     "cv_r2 double, best boolean, valid_r2 double"
 )
 
 
-def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five-fold grid search of boosted-tree settings; the refitted best model is kept."""
-    from reelstat.session import run_dir
+def tune_of(d: Design, seed: int = 0, trees: int = tuning.TREES, out_dir: str | None = None) -> list[tuple]:
+    """Rows of ``TUNE_SCHEMA``: every candidate's score on the training folds, and the best one's on the validation rows.
 
+    The best model, fitted on all training rows, is saved in ``out_dir`` as ``best-model``.
+    """
+    spark = d.frame.sparkSession
     out_dir = out_dir or run_dir(spark, "tune_boosted_trees")
-    rows, best, _, _, model = tune_of(design_from_tables(spark, data_dir))
-    inner = model.model if hasattr(model, "model") else None
-    if inner is not None:
-        inner.write().overwrite().save(f"{out_dir}/best-model")
-    return spark.createDataFrame(rows, TUNE_SCHEMA)
+    rows = boosting.boosting_rows(d.train.withColumn("fold", splits.fold(F.col(KEY), seed)), fold="fold")
+    scores, best, model = tuning.grid_search(rows, splits.FOLDS, trees=trees, seed=seed, folder=f"{out_dir}/trees")
+    model.save(spark, f"{out_dir}/best-model")
+    valid_r2 = r2(model.predict(d.valid))
+    return [
+        (c.loss, c.learning_rate, c.max_depth, c.min_leaf, c.feature_share, score, c == best, valid_r2 if c == best else None)
+        for c, score in scores.items()
+    ]
+
+
+def tune_boosted_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Five-fold grid search of boosted-tree settings; the best model is kept in ``out_dir`` for scoring."""
+    return spark.createDataFrame(tune_of(design_from_tables(spark, data_dir), out_dir=out_dir), TUNE_SCHEMA)
+
+
+# ---------------------------------------------------------------- the whole study
+
+
+def features_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A feature table as the feature job wrote it: CSV with a header, genre flags as JSON text."""
+    flags = F.from_json("genre_flags", "map<string,int>").alias("genre_flags")
+    table = read_csv(spark, path, FEATURE_CSV_SCHEMA)
+    return table.select(*[flags if c == "genre_flags" else c for c in table.columns])
+
+
+def model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model study from end to end, one row for each score.
+
+    It compares five regressors, tunes boosted trees, and tries the tuned
+    settings on principal components, all on one split of the feature table,
+    which is read back from the CSV file that the feature job writes.
+    """
+    out_dir = out_dir or run_dir(spark, "model_report")
+    feature_table(spark, data_dir, out_dir)
+    d = design_of(features_from_csv(spark, f"{out_dir}/features"))
+    rows = [("compare", model, None, "valid_r2", score) for model, _, _, score in compare_models_of(d)]
+    tuned = next(row for row in tune_of(d, out_dir=out_dir) if row[6])
+    setting = tuning.Candidate(*tuned[:5]).setting()
+    rows += [("tune", "boosted", setting, "cv_r2", tuned[5]), ("tune", "boosted", setting, "valid_r2", tuned[7])]
+    rows += [("pca", variant, None, "valid_r2", score) for variant, score in pca_boosted_of(d)]
+    return spark.createDataFrame(rows, "stage string, model string, setting string, metric string, value double")

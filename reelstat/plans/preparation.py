@@ -360,6 +360,14 @@ def feature_rows(clean: DataFrame) -> DataFrame:
     return out.dropna("any")
 
 
+#: The columns of the feature table as CSV, where the genre flags are JSON text.
+FEATURE_CSV_SCHEMA = (
+    "wikidata_id string, cast_member int, director int, country_of_origin int, original_language int, publication_date bigint, "
+    "audience_average double, audience_percent double, audience_ratings double, critic_average double, critic_percent double, "
+    "oscars bigint, awards bigint, nominations bigint, year int, month int, day int, dayofweek int, num_actors int, genre_flags string"
+)
+
+
 def features_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, materialized for the jobs that branch on it."""
     return materialize(feature_rows(clean_from_tables(spark, data_dir)))
