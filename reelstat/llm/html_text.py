@@ -11,7 +11,14 @@ pages without such a mark. A few wrappers are known beforehand.
 Inside the run, wrappers that never hold article text (scripts, forms, menus,
 adverts, notices, reader comments) are left out. Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by
-a line feed. Null or empty html gives an empty text.
+a line feed.
+
+An element counts as a menu, an advert and so on by its tag, or by a class, id or
+role made of such words alone: ``ad-banner`` and ``site-footer`` do, while
+``has-sidebar`` and ``social-history`` say nothing about the text inside.
+
+Null or empty html gives an empty text. Repeated rows each give theirs, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -40,6 +47,11 @@ BOILERPLATE_NAMES = frozenset(
     "masthead menu nav navbar navigation newsletter notice pagination popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that such a name may hold besides.
+PLACE_NAMES = frozenset(
+    "area bar block bottom box button buttons container content global group inner item left link links list main outer page post "
+    "primary right secondary section site slot top unit wrap wrapper".split()
+)
 #: Boilerplate that often stands in the middle of an article; it does not end the run.
 EMBEDDED = frozenset(
     "-ad -ads -advert -advertisement -aside -banner -button -dialog -form -newsletter -notice -popup -promo -promotion "
@@ -64,39 +76,51 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _SPLIT = re.compile(r"[^a-z]+")
+#: Between the words of a name like adBanner.
+_CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 TAG_SCORE = -0.2
 #: Pages' worth of belief in what is known beforehand.
 PRIOR = 5.0
 
 
+def _boilerplate_name(rest: str) -> str | None:
+    """A word for boilerplate from a class, id or role that holds nothing but such words and places."""
+    for m in _NAMES.finditer(rest):
+        for name in "".join(filter(None, m.groups())).split():
+            words = set(filter(None, _SPLIT.split(_CAPITAL.sub("-", name).lower())))
+            if words & BOILERPLATE_NAMES and words <= BOILERPLATE_NAMES | PLACE_NAMES:
+                return min(words & BOILERPLATE_NAMES)
+    return None
+
+
 def _wrapper(tag: str, rest: str) -> str:
     """How an element is counted: by its tag, or as boilerplate if its names say so."""
     if tag in BOILERPLATE:
         return "-" + tag
-    if "=" in rest and tag not in ARTICLE and tag not in ("html", "body"):
-        names = {w for m in _NAMES.finditer(rest) for w in _SPLIT.split("".join(filter(None, m.groups())).lower())}
-        if found := sorted(names & BOILERPLATE_NAMES):
-            return "-" + found[0]
-    return tag
+    if "=" in rest and tag not in ARTICLE and tag not in ("html", "body") and (found := _boilerplate_name(rest)):
+        return "-" + found
+    return tag if tag.isalpha() or tag[1:].isdigit() else "custom"
 
 
 def blocks(html: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
-    """The page as (text, wrappers around it, tags since the last block), in page order."""
-    stack: list[str] = []
-    names: list[str] = []
+    """The page as (text, kinds of wrappers around it, the nearest last, tags since the last block), in page order."""
+    stack: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
     pieces: list[str] = []
     tags = 0
+    muted: list[str] = []  # open inline elements from the first boilerplate one on
 
     def ready() -> Iterator[tuple[str, tuple[str, ...], int]]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            yield text, tuple(names), tags
+            yield text, stack[-1][1] if stack else (), tags
 
     at = 0
     for m in _TOKEN.finditer(html):
-        pieces.append(html[at : m.start()])
+        if not muted:
+            pieces.append(html[at : m.start()])
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -104,21 +128,33 @@ def blocks(html: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
+            elif m["end"]:
+                if muted and muted[-1] == tag:
+                    muted.pop()
+            elif tag not in VOID and (muted or "=" in m["rest"] and _boilerplate_name(m["rest"])):
+                muted.append(tag)
             continue
+        muted.clear()
         for block in ready():
             yield block
             tags = 0
         tags += 1
         if m["end"]:
-            if tag in stack:
-                keep = len(stack) - 1 - stack[::-1].index(tag)
-                del stack[keep:], names[keep:]
+            while opened[tag]:
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID:
-            if tag in SELF_CLOSING and stack and stack[-1] == tag:
-                stack.pop(), names.pop()
-            stack.append(tag)
-            names.append(_wrapper(tag, m["rest"]))
-    pieces.append(html[at:])
+            if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
+                stack.pop()
+                opened[tag] -= 1
+            around, kind = stack[-1][1] if stack else (), _wrapper(tag, m["rest"])
+            # Each kind is kept once, where it is nearest, so deep nesting costs no more than shallow.
+            stack.append((tag, around if around[-1:] == (kind,) else (*(w for w in around if w != kind), kind)))
+            opened[tag] += 1
+    if not muted:
+        pieces.append(html[at:])
     yield from ready()
 
 
@@ -158,26 +194,30 @@ def _block_score(text: str, wrappers: tuple[str, ...], scores: Scores) -> float:
     return words * next((scores[w] for w in reversed(wrappers) if w in scores), 1.0)
 
 
-def main_text(html: str, scores: Scores) -> str:
-    """The blocks of the best run, without boilerplate, joined by line feeds."""
-    found = list(blocks(html))
+def best_run(gains: list[float], costs: list[float]) -> tuple[int, int]:
+    """The run (first, end) with the largest sum of gains, less the costs between its members; (0, 0) if none is positive."""
     best, run, start, chosen = 0.0, 0.0, 0, (0, 0)
-    for i, (text, wrappers, tags) in enumerate(found):
+    for i, (gain, cost) in enumerate(zip(gains, costs)):
+        run -= cost
         if run <= 0:
             run, start = 0.0, i
-        else:
-            run += TAG_SCORE * tags
-            if run <= 0:
-                run, start = 0.0, i
-        run += _block_score(text, wrappers, scores)
+        run += gain
         if run > best:
             best, chosen = run, (start, i + 1)
-    return "\n".join(t for t, wrappers, _ in found[slice(*chosen)] if not any(w.startswith("-") for w in wrappers))
+    return chosen
+
+
+def main_text(html: str, scores: Scores) -> str:
+    """The blocks of the best run, without boilerplate, joined by line feeds."""
+    found = list(blocks(html))
+    first, end = best_run([_block_score(t, w, scores) for t, w, _ in found], [-TAG_SCORE * tags for *_, tags in found])
+    return "\n".join(t for t, wrappers, _ in found[first:end] if not any(w.startswith("-") for w in wrappers))
 
 
 def extract_text(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
     """All columns of ``pages`` but the html, with ``text`` and its length ``n_chars`` in code points.
 
+    Columns of ``pages`` with these two names are replaced.
     The scores come from the ``SAMPLE`` pages with the smallest hash of their id.
     """
     html = text_of(pages, html_column)

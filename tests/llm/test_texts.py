@@ -4,8 +4,10 @@ import os
 import random
 import re
 import struct
+import time
 
 import numpy as np
+import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -190,3 +192,30 @@ def test_languages_of_held_out_documents(spark, odd_docs):
     with_letters = {r.doc_id for r in unlabelled.collect() if any(c.isalpha() for c in r.text or "")}
     assert {r.doc_id for r in keep_known_languages(unlabelled, 0.5).collect()} == with_letters != set()
     assert predict_languages(odd_docs.where("lang is null")).where("lang_pred = 'und'").count() > 0
+
+
+@pytest.mark.parametrize("name", ['class="content has-sidebar"', 'class="post no-comments"', 'id="social-history"'])
+def test_articles_stay_whatever_their_class_names_hold(name):
+    page = f"<nav><a>Home</a></nav><div {name}><p>One long sentence of the article.</p><p>And another one.</p></div>"
+    assert html_text.main_text(page, {}) == "One long sentence of the article.\nAnd another one."
+
+
+def test_boilerplate_inside_a_line_is_left_out():
+    page = '<article><p>Before <span class="ad">buy <b>this</b> now</span>and <b class="lead">after</b>.</p><div class="adBanner">No</div></article>'
+    assert html_text.main_text(page, {}) == "Before and after."
+
+
+def test_best_run_matches_a_search_over_all_runs():
+    rng = random.Random(4)
+    for _ in range(200):
+        gains = [rng.randint(-9, 9) + rng.random() for _ in range(rng.randint(0, 9))]
+        costs = [rng.random() * 3 for _ in gains]
+        sums = {(i, j): sum(gains[i:j]) - sum(costs[i + 1 : j]) for j in range(len(gains) + 1) for i in range(j)}
+        best = max(sums, key=sums.get, default=None)
+        assert html_text.best_run(gains, costs) == (best if best and sums[best] > 0 else (0, 0))
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    assert html_text.main_text("<div>word " * 20_000 + "</p>" * 20_000, {}).count("word") == 20_000
+    assert time.process_time() - start < 2
