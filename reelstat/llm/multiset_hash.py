@@ -34,6 +34,10 @@ EXACT_LANES, LIKENESS_LANES = 16, 128
 SEQUENCE_WORDS = 3
 #: Sequences hashed at a time.
 BLOCK = 1 << 15
+#: Bytes of text that a task sorts and compares.
+TASK_BYTES = 1 << 27
+#: The place in the order of rows that have no id.
+LAST = (1 << 63) - 1
 
 Fingerprint = tuple[np.ndarray, np.ndarray]
 
@@ -96,23 +100,28 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return docs.select(docs[id_column].alias(id_column), of_texts(text_of(docs, text_column)).alias("fingerprint"))
 
 
-def with_successor(docs: DataFrame, id_column: str) -> DataFrame:
+def with_successor(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Sorts rows so that each one is directly followed by the row with the next id, after the last by the first.
 
-    Ids are cut into ranges of about equal counts. Each range is sorted in one
-    task, and its last row needs the first row of the next range, so that row is
-    sent there as well, as a ``guest``. The table of first rows has one row per
-    range. Adds the columns ``span`` and ``guest``.
+    Rows without an id come last; rows that share an id are ordered by their
+    texts. Ids are cut into ranges of about equal counts, so many that a task
+    holds about ``TASK_BYTES`` of text however large the table is. Each range is
+    sorted in one task, and its last row needs the first row of the next range,
+    so that row is sent there as well, as a ``guest``. The table of first rows
+    has one row per range. Adds the columns ``order``, ``span`` and ``guest``.
     """
     spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.approxQuantile(id_column, [i / ranges for i in range(1, ranges)], 0.2 / ranges)
+    docs = docs.withColumn("order", F.coalesce(F.col(id_column).cast("long"), F.lit(LAST)))
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    ranges = 4 * tasks
+    cuts = docs.approxQuantile("order", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
     splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
     if len(splits) > 2:
-        docs = Bucketizer(splits=splits, inputCol=id_column, outputCol="span", handleInvalid="keep").transform(docs)
+        docs = Bucketizer(splits=splits, inputCol="order", outputCol="span").transform(docs)
     else:
         docs = docs.withColumn("span", F.lit(0.0))
-    firsts = sorted((r["span"], r["first"]) for r in docs.groupBy("span").agg(F.min(id_column).alias("first")).collect())
+    firsts = sorted((r["span"], r["first"]) for r in docs.groupBy("span").agg(F.min("order").alias("first")).collect())
     before = [(first, earlier) for (earlier, _), (_, first) in pairwise(firsts)]
     if firsts:
         before.append((firsts[0][1], firsts[-1][0]))
@@ -121,11 +130,11 @@ def with_successor(docs: DataFrame, id_column: str) -> DataFrame:
     sent = F.struct(F.col("earlier").alias("span"), F.lit(True).alias("guest"))
     places = F.when(F.col("earlier").isNull(), F.array(own)).otherwise(F.array(own, sent))
     return (
-        docs.join(F.broadcast(heads), F.col(id_column) == F.col("first"), "left")
+        docs.join(F.broadcast(heads), F.col("order") == F.col("first"), "left")
         .withColumn("place", F.explode(places))
         .select(*[c for c in docs.columns if c != "span"], "place.*")
-        .repartition(ranges // 4, "span")
-        .sortWithinPartitions("span", "guest", id_column)
+        .repartition(tasks, "span")
+        .sortWithinPartitions("span", "guest", "order", text_column)
     )
 
 
@@ -155,13 +164,26 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 _COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 _SCHEMA = (
-    "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "doc_id string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
 
 
+def compared_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Every row's fingerprint, that of an edited version, and its likeness to both the edit and the next row.
+
+    The edit replaces the last half of the text by the beginning of the next
+    row's. Null text counts as empty. Every row gives one row: rows without an
+    id come last in the order of ids, rows that share one are ordered by their
+    texts, and a single row is followed by itself. An empty table gives an empty
+    result, and other columns are ignored.
+    """
+    # As text, ids survive the way through pandas whole, with nulls among them.
+    rows = docs.select(docs[id_column].cast("string").alias("doc_id"), text_of(docs, text_column).alias("text"))
+    found = with_successor(rows, "doc_id", "text").mapInPandas(_compare, _SCHEMA)
+    return found.select(F.col("doc_id").cast("long").alias(id_column), *_COLUMNS[1:])
+
+
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint, that of an edited version, and its likeness to both the edit and the next document."""
-    docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", text_of(docs, "text").alias("text"))
-    return with_successor(docs, "doc_id").mapInPandas(_compare, _SCHEMA)
+    """``compared_fingerprints`` of all documents."""
+    return compared_fingerprints(read_table(spark, data_dir, "documents"))

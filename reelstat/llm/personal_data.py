@@ -16,6 +16,7 @@ code-point offsets, end exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 
@@ -230,21 +231,44 @@ def trained(count: int = 4000) -> tuple[BoostedTrees, tuple[float, ...]]:
     )
 
 
-def _apart(span: Span, others: list[Span]) -> bool:
-    return all(span[2] <= start or end <= span[0] for start, _, end in others)
+class Covered:
+    """The stretches of a text that spans take up, kept in order, so that a look-up is a bisection."""
+
+    def __init__(self, spans: list[Span] = ()) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def leaves(self, span: Span) -> bool:
+        """Whether all of ``span`` is still free."""
+        at = bisect_left(self.starts, span[2])
+        return at == 0 or self.ends[at - 1] <= span[0]
+
+    def take(self, span: Span) -> None:
+        """Adds a free span."""
+        at = bisect_left(self.starts, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[2])
 
 
 def find_spans(texts: list[str], model: BoostedTrees, thresholds: tuple[float, ...]) -> list[tuple[list[Span], list[Span]]]:
     """For each text its strict spans and the spans that the model adds."""
     strict = [strict_spans(t) for t in texts]
-    open_spans = [(i, s) for i, t in enumerate(texts) for s in proposals(t) if _apart(s, strict[i])]
+    covered = [Covered(s) for s in strict]
+    open_spans = [(i, s) for i, t in enumerate(texts) for s in proposals(t) if covered[i].leaves(s)]
     added: list[list[Span]] = [[] for _ in texts]
     if open_spans:
         sure = model.probability(np.array([features(texts[i], s) for i, s in open_spans], dtype=np.float64))
         for at in np.argsort(-sure, kind="stable"):
             i, span = open_spans[at]
-            if sure[at] >= thresholds[span[1]] and _apart(span, added[i]):
+            if sure[at] >= thresholds[span[1]] and covered[i].leaves(span):
                 added[i].append(span)
+                covered[i].take(span)
     return list(zip(strict, added))
 
 
@@ -253,7 +277,11 @@ def _written(spans: list[Span]) -> str:
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """For every row its id, strict spans (``base``) and all ``spans``, as kind:start:end joined by commas, and counts of the strict ones."""
+    """For every row its id, strict spans (``base``) and all ``spans``, as kind:start:end joined by commas, and counts of the strict ones.
+
+    Null text counts as empty. Every row gives one row, also when rows or ids
+    repeat or an id is missing; an empty table gives an empty result.
+    """
     model, thresholds = trained()
 
     counts = ", ".join(f"n_{k} long" for k in KINDS)

@@ -1,5 +1,6 @@
 """Operators on single texts: tokens, pieces, personal data, pages, fingerprints and languages."""
 
+import hashlib
 import os
 import random
 import re
@@ -219,3 +220,44 @@ def test_deep_nesting_takes_linear_time():
     start = time.process_time()
     assert html_text.main_text("<div>word " * 20_000 + "</p>" * 20_000, {}).count("word") == 20_000
     assert time.process_time() - start < 2
+
+
+def test_spans_of_long_logs_take_linear_time():
+    # Made-up addresses.
+    line = "host 10.0.0.7 mail ann@example.org call 555-123-4567 or 0171 555 0199\n"
+    model = personal_data.trained()
+    [(strict, added)] = personal_data.find_spans([line], *model)
+    start = time.perf_counter()
+    [(many, more)] = personal_data.find_spans([line * 25_000], *model)
+    assert time.perf_counter() - start < 60
+    assert len(many) == 25_000 * len(strict) and len(more) >= 25_000 * len(added) > 0
+
+
+def test_covered_stretches_equal_a_search_over_all_spans():
+    rng = random.Random(3)
+    for _ in range(200):
+        spans = [(s, 0, s + rng.randint(1, 6)) for s in (rng.randrange(40) for _ in range(rng.randrange(8)))]
+        covered = personal_data.Covered(spans)
+        for start in range(45):
+            span = (start, 1, start + rng.randint(1, 5))
+            free = all(span[2] <= s or e <= span[0] for s, _, e in spans)
+            assert covered.leaves(span) == free
+            if free and rng.random() < 0.2:
+                covered.take(span)
+                spans.append(span)
+
+
+def test_compared_fingerprints_equal_plain_python(spark, odd_docs):
+    rows = [(r.doc_id, r.text or "") for r in odd_docs.select("doc_id", "text").collect()]
+    rows.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1].encode()))
+    expected = []
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        own, changed, after = map(multiset_hash.fingerprint, (text, edited, following))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        near = (multiset_hash.likeness(own, changed), multiset_hash.likeness(own, after))
+        expected.append((doc_id, len(text), digest, multiset_hash.to_hex(own), multiset_hash.to_hex(changed), *near))
+    found = [tuple(r) for r in multiset_hash.compared_fingerprints(odd_docs).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert multiset_hash.compared_fingerprints(odd_docs.limit(0)).count() == 0
