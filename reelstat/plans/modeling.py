@@ -147,7 +147,7 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation predictions from approximate nearest training movies (random-projection hashing)."""
+    """Validation predictions from approximate nearest training movies (those in the nearest cells)."""
     return _valid_out(approx_knn_of(design_from_tables(spark, data_dir)))
 
 

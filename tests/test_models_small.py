@@ -5,10 +5,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from reelstat.models import networks
+from reelstat.models import neighbors, networks
 from reelstat.models.boosting import fit_boosted
 from reelstat.models.lbfgs import distributed_objective
-from reelstat.models.neighbors import approx_candidates, approx_knn_predict, hashed_groups, knn_predict, tile_candidates
+from reelstat.models.neighbors import approx_candidates, approx_knn_predict, exact_candidates, knn_predict
 from reelstat.plans.modeling import Design, design_from_tables, feature_importance_of
 from reelstat.plans.resharding import reshard_lines
 
@@ -30,8 +30,7 @@ def test_equal_training_rows_all_count_as_neighbours(spark):
     query = spark.createDataFrame([(1, [0.0])], "qid long, x array<double>")
     want = (3 * 1.0 + 9.0 / 1.5) / (3 + 1 / 1.5)
     for search in (knn_predict, approx_knn_predict):
-        options = {"bucket_length": 100.0} if search is approx_knn_predict else {}
-        assert abs(search(train, query, k=4, **options).first().prediction - want) < 1e-9
+        assert abs(search(train, query, k=4).first().prediction - want) < 1e-9
 
 
 def test_shards_hold_every_line_once_within_the_target(spark, tmp_path):
@@ -73,24 +72,58 @@ def test_only_useful_features_matter_when_shuffled(spark):
     assert constant["importance"] == 0.0 and useful["importance"] > 0.5 and useful["r2"] > 0.9
 
 
-def test_hashed_search_finds_most_neighbours_with_few_comparisons(spark):
-    rng = np.random.default_rng(3)
-    points = rng.normal(size=(40, 6))[rng.integers(0, 40, 900)] + rng.normal(scale=0.1, size=(900, 6))
+@pytest.fixture
+def compared(monkeypatch):
+    """Counts the pairs of rows that searches compare, and the candidates that leave their tasks."""
+    search, counts = neighbors.tile_candidates, {"pairs": 0, "candidates": 0}
+
+    def counted(train, query, *options):
+        rows = train.groupBy("_g").agg(F.count("*").alias("n"))
+        counts["pairs"] += query.join(rows, "_g").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        found = search(train, query, *options)
+        counts["candidates"] += found.count()
+        return found
+
+    monkeypatch.setattr(neighbors, "tile_candidates", counted)
+    return counts
+
+
+def _searched(spark, search, points, asked):
+    """The share of true neighbours among the ten nearest candidates of the first ``asked`` points."""
     rows = [(i, x.tolist(), float(i)) for i, x in enumerate(points)]
     frame = spark.createDataFrame(rows, "qid long, x array<double>, y double")
-    train, query = frame.where("qid >= 200").select("x", "y"), frame.where("qid < 200").select("qid", "x")
-    in_train, in_query = hashed_groups(train, query, 4, 5, 2.0, 0, "x", "y", "qid")
-    sizes = in_train.groupBy("_g").agg(F.count("*").alias("n")).join(in_query.groupBy("_g").agg(F.count("*").alias("m")), "_g")
-    assert sizes.agg(F.sum(F.col("n") * F.col("m"))).first()[0] < 200 * 700 / 4
+    train, query = frame.where(F.col("qid") >= asked).select("x", "y"), frame.where(F.col("qid") < asked).select("qid", "x")
+    found = {(r.qid, r.y) for r in search(train, query, 10).collect()}
+    distances = np.linalg.norm(points[:asked, None] - points[None, asked:], axis=2)
+    nearest = {(q, float(asked + t)) for q, row in enumerate(distances) for t in np.argsort(row)[:10]}
+    return len(nearest & found) / len(nearest)
+
 
-    found = tile_candidates(in_train, in_query, 10, "x", "y", "qid").select("qid", "y").distinct().collect()
-    distances = np.linalg.norm(points[:200, None] - points[None, 200:], axis=2)
-    nearest = {(q, 200.0 + t) for q, row in enumerate(distances) for t in np.argsort(row)[:10]}
-    assert len(nearest & {(r.qid, r.y) for r in found}) >= 0.8 * len(nearest)
+def test_exact_search_skips_far_rings_of_clustered_rows(spark, compared, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 32)
+    rng = np.random.default_rng(3)
+    candidates = []
+    for n in (1200, 4800):
+        compared.update(pairs=0, candidates=0)
+        points = rng.normal(size=(40, 6))[rng.integers(0, 40, n)] + rng.normal(scale=0.1, size=(n, 6))
+        assert _searched(spark, exact_candidates, points, 200) == 1.0
+        assert compared["pairs"] < 200 * (n - 200) / 4
+        candidates.append(compared["candidates"])
+    assert candidates[1] < 1.5 * candidates[0]
+
+
+def test_approximate_search_compares_a_falling_share_of_pairs(spark, compared):
+    rng = np.random.default_rng(4)
+    shares = []
+    for n in (4000, 16000):
+        compared.update(pairs=0)
+        assert _searched(spark, approx_candidates, rng.normal(size=(n, 6)), 200) >= 0.9
+        shares.append(compared["pairs"] / (200 * (n - 200)))
+    assert shares[1] < 0.7 * shares[0] < 0.5
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
-def test_default_hashing_finds_nine_tenths_of_the_neighbours_of_films(spark, data_root, size):
+def test_approximate_search_finds_nine_tenths_of_the_neighbours_of_films(spark, data_root, size):
     design = design_from_tables(spark, f"{data_root}/{size}")
     train = design.train.select("x", F.col("_row").cast("double").alias("y"))
     query = design.valid.select(F.col("_row").alias("qid"), "x")
