@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.plans.extraction import MOVIE_COLUMNS, MOVIE_SCHEMA, movie_table, parse_entities, quarantine_lines
 from reelstat.sources.tables import ENTITY_DUMP_SCHEMA
-from reelstat.streaming.tables import read_latest, write_version
+from reelstat.streaming.tables import read_latest, upsert
 
 
 def dump_lines(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -55,14 +55,12 @@ def start_movie_upsert(
 ) -> StreamingQuery:
     """Keep the movie table current: each batch's films are upserted by wikidata_id.
 
-    A film already in the table keeps its row, so a repeated entity line
-    arriving later adds nothing.
+    A line that arrives later replaces the film's row, so a repeated one changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table_dir, MOVIE_SCHEMA, before=batch_id)
-        new = movie_table(parse_entities(batch)).join(current.select("wikidata_id"), "wikidata_id", "left_anti")
-        write_version(current.unionByName(new.select(*MOVIE_COLUMNS)), table_dir, batch_id)
+        films = movie_table(parse_entities(batch)).select(*MOVIE_COLUMNS)
+        upsert(spark, table_dir, MOVIE_SCHEMA, ["wikidata_id"], films, batch_id)
 
     return (
         dump_lines(spark, source_dir, files_per_batch)

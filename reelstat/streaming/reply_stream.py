@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelstat.functions.replies import CACHEABLE, parse_body, reply_status
 from reelstat.plans.details import CACHE_SCHEMA, DETAILS_SCHEMA, DETAIL_CACHE_MERGE_SQL, REPLY_STATUS_SQL, details_from
 from reelstat.sources.tables import DETAIL_REPLIES_SCHEMA
-from reelstat.streaming.tables import read_latest, write_version
+from reelstat.streaming.tables import read_latest, upsert
 
 WINDOW_SCHEMA = "window_start timestamp, status string, replies bigint"
 
@@ -48,20 +48,12 @@ def latest_cacheable(replies: DataFrame) -> DataFrame:
     )
 
 
-def _upsert(spark: SparkSession, table_dir: str, schema: str, key: str, batch: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
-    current = read_latest(spark, table_dir, schema, before=batch_id)
-    kept = current.join(batch.select(key), key, "left_anti")
-    if deletes is not None:
-        kept = kept.join(deletes.select(key), key, "left_anti")
-    write_version(kept.unionByName(batch), table_dir, batch_id)
-
-
 def start_cache_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> StreamingQuery:
     """Upsert the reply cache by imdb_id with each batch's changed entries."""
     cols = [c.split(" ")[0] for c in CACHE_SCHEMA.split(", ")]
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        _upsert(spark, table_dir, CACHE_SCHEMA, "imdb_id", changed.select(*cols), batch_id)
+        upsert(spark, table_dir, CACHE_SCHEMA, ["imdb_id"], changed.select(*cols), batch_id)
 
     return (
         latest_cacheable(reply_rows(spark, source_dir, files_per_batch))
@@ -85,9 +77,8 @@ def start_status_windows(spark: SparkSession, source_dir: str, table_dir: str, c
     )
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, table_dir, WINDOW_SCHEMA, before=batch_id)
-        kept = current.join(changed.select("window_start", "status"), ["window_start", "status"], "left_anti")
-        write_version(kept.unionByName(changed.select("window_start", "status", "replies")), table_dir, batch_id)
+        rows = changed.select("window_start", "status", "replies")
+        upsert(spark, table_dir, WINDOW_SCHEMA, ["window_start", "status"], rows, batch_id)
 
     return counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir).start()
 
@@ -108,7 +99,7 @@ def start_details_upsert(
         try:
             found = details_from(movie_ids, changed)
             gone = changed.where(F.col("status") != "found").select("imdb_id")
-            _upsert(spark, table_dir, DETAILS_SCHEMA, "imdb_id", found, batch_id, deletes=gone)
+            upsert(spark, table_dir, DETAILS_SCHEMA, ["imdb_id"], found, batch_id, deletes=gone)
         finally:
             changed.unpersist()
 

@@ -1,50 +1,76 @@
-"""Versioned tables for streaming upserts.
-
-A streaming job that upserts or deletes by key writes, for every
-micro-batch, a complete new version of its table in a folder named by the
-batch id, computed from the previous version and the batch. Replaying a
-batch after a failure recomputes and overwrites that same version, so the
-result is exactly-once without a transactional table format; readers take
-the highest committed version.
+"""Tables that are updated by key, a few buckets at a time.
+
+Rows lie in hash buckets of their key. An update writes a new version of the
+buckets that its keys fall into and a small manifest, which says for every
+bucket which version holds its rows; files of all other buckets stay as they
+are. Readers take the newest version whose manifest is complete, so a failed
+update changes nothing. A streaming job numbers versions by its batches:
+replaying a batch recomputes the same version from the one before it, so the
+result is exactly-once. Old versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKETS = 64
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
-COMMITTED = "_SUCCESS"
 
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest complete version (older than ``before`` if given)."""
+    numbers = sorted((int(n[2:]) for n in _names(spark, root) if n.startswith("v=")), reverse=True)
+    older = (n for n in numbers if before is None or n < before)
+    return next((n for n in older if "_SUCCESS" in _names(spark, f"{root}/v={n}/manifest")), None)
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
-            out.append(int(name[2:]))
-    return sorted(out)
 
+def _manifest(spark: SparkSession, root: str, version: int | None) -> dict[int, int]:
+    """For every bucket with rows the version that wrote it."""
+    if version is None:
+        return {}
+    rows = spark.read.schema("bucket int, version long").parquet(f"{root}/v={version}/manifest").collect()
+    return {r.bucket: r.version for r in rows}
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Path of the newest committed version (older than ``before`` if given)."""
-    vs = [v for v in _versions(spark, root) if before is None or v < before]
-    return f"{root}/v={vs[-1]}" if vs else None
 
+def _rows(spark: SparkSession, root: str, schema: str, buckets: dict[int, int]) -> DataFrame:
+    paths = [f"{root}/v={version}/data/bucket={bucket}" for bucket, version in sorted(buckets.items())]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def read_latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """The newest committed version, or an empty table."""
-    path = latest_version(spark, root, before)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
 
+def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of the newest version, or an empty table."""
+    return _rows(spark, root, schema, _manifest(spark, root, latest_version(spark, root)))
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
+def upsert(
+    spark: SparkSession, root: str, schema: str, keys: list[str], rows: DataFrame, version: int, deletes: DataFrame | None = None
+) -> None:
+    """Write ``version``: ``rows`` replace those with equal ``keys``, and the keys of ``deletes`` go.
 
+    Keys are not null, and no two of ``rows`` share one.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+    rows = rows.persist()
+    try:
+        changed = rows.select(*keys)
+        if deletes is not None:
+            changed = changed.unionByName(deletes.select(*keys))
+        touched = {r.bucket for r in changed.select(bucket).distinct().collect()}
+        held = _manifest(spark, root, latest_version(spark, root, before=version))
+        current = _rows(spark, root, schema, {b: v for b, v in held.items() if b in touched})
+        new = current.join(changed, keys, "left_anti").select(*rows.columns).unionByName(rows).select("*", bucket)
+        # Balanced parts: few files for small buckets, several tasks for large ones.
+        new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/v={version}/data")
+    finally:
+        rows.unpersist()
+    written = {int(n.removeprefix("bucket=")) for n in _names(spark, f"{root}/v={version}/data") if n.startswith("bucket=")}
+    manifest = {b: v for b, v in held.items() if b not in touched} | dict.fromkeys(written, version)
+    listed = spark.createDataFrame(sorted(manifest.items()), "bucket int, version long")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{root}/v={version}/manifest")
