@@ -13,7 +13,7 @@ import uuid
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.awards import award_columns
@@ -22,6 +22,7 @@ from reelstat.plans.extraction import movies_from_dump
 from reelstat.session import run_dir
 from reelstat.sources.files import write_jsonl, write_parquet
 from reelstat.sources.tables import read_detail_replies
+from reelstat.streaming.tables import latest_version, read_latest, upsert
 
 # The same results as SQL (DuckDB, over the raw tables as views), for the tests: the reply status and
 # the merged cache; the tests compare the Spark jobs with it.
@@ -59,18 +60,23 @@ CACHE_SCHEMA = "imdb_id string, status string, fetched_at timestamp, request_id
 DETAILS_SCHEMA = "imdb_id string, omdb_genres array<string>, omdb_plot string, omdb_awards string"
 
 
+def with_status(replies: DataFrame) -> DataFrame:
+    """Every logged row with the status of its reply, copies included."""
+    return replies.withColumn("status", reply_status(parse_body(F.col("body"))))
+
+
 def classify_replies(replies: DataFrame) -> DataFrame:
     """One row per request id with its status; twice-logged rows count once."""
-    once = replies.dropDuplicates(["request_id"])
-    return once.withColumn("status", reply_status(parse_body(F.col("body"))))
+    return with_status(replies).dropDuplicates(["request_id"])
 
 
 def reply_status_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every logged reply; unreadable replies are set aside in their own table."""
     out_dir = out_dir or run_dir(spark, "reply_status")
-    status = classify_replies(read_detail_replies(spark, data_dir))
-    write_parquet(status.where(F.col("status") == "bad_json"), f"{out_dir}/unreadable")
-    return status.select("request_id", "imdb_id", "fetched_at", "status")
+    status = with_status(read_detail_replies(spark, data_dir))
+    write_parquet(status.where(F.col("status") == "bad_json").dropDuplicates(["request_id"]), f"{out_dir}/unreadable")
+    # Without the bodies, few bytes are shuffled to drop copies.
+    return status.select("request_id", "imdb_id", "fetched_at", "status").dropDuplicates(["request_id"])
 
 
 def cacheable(classified: DataFrame) -> DataFrame:
@@ -91,29 +97,29 @@ def latest_per_id(rows: DataFrame) -> DataFrame:
 
 
 def merge_cache(cache: DataFrame | None, replies: DataFrame) -> DataFrame:
-    """Upsert newly logged replies into a cache table by imdb_id."""
-    new = cacheable(classify_replies(replies))
+    """Upsert newly logged replies into a cache table by imdb_id; a reply logged twice changes nothing."""
+    new = cacheable(with_status(replies))
     rows = new if cache is None else cache.select(*new.columns).unionByName(new)
     return latest_per_id(rows)
 
 
-def write_cache_version(spark: SparkSession, cache_root: str, cache: DataFrame) -> str:
-    """Write a new cache version under ``cache_root`` and return its path.
+def read_cache(spark: SparkSession, cache_root: str) -> DataFrame:
+    """The reply cache kept in ``cache_root``, empty if there is none yet."""
+    return read_latest(spark, cache_root, CACHE_SCHEMA)
 
-    Versions are append-only folders, so a reader of the previous version is
-    never disturbed and a failed write leaves the last good version in place.
-    """
-    path = f"{cache_root}/v-{uuid.uuid4().hex[:12]}"
-    write_parquet(cache, path)
-    return path
+
+def update_cache(spark: SparkSession, cache_root: str, replies: DataFrame) -> DataFrame:
+    """Merge newly logged replies into the cache in ``cache_root``; only the buckets of their ids are rewritten."""
+    cache = read_cache(spark, cache_root)
+    known = cache.join(replies.select("imdb_id").distinct(), "imdb_id", "left_semi")
+    last = latest_version(spark, cache_root)
+    upsert(spark, cache_root, CACHE_SCHEMA, ["imdb_id"], merge_cache(known, replies), 0 if last is None else last + 1)
+    return read_cache(spark, cache_root)
 
 
 def detail_cache_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The reply cache over the whole log, upserted into a fresh cache table."""
-    out_dir = out_dir or run_dir(spark, "detail_cache")
-    merged = merge_cache(None, read_detail_replies(spark, data_dir))
-    path = write_cache_version(spark, out_dir, merged)
-    return spark.read.schema(CACHE_SCHEMA).parquet(path)
+    """The reply cache in ``out_dir`` (a fresh one if not given) after merging the whole log into it."""
+    return update_cache(spark, out_dir or run_dir(spark, "detail_cache"), read_detail_replies(spark, data_dir))
 
 
 def cache_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,8 +265,7 @@ def enrich_incremental(
     cache_root: str,
     fetch: Callable[[DataFrame], DataFrame],
     budget: int | None = DEFAULT_BUDGET,
-    cache_path: str | None = None,
-) -> tuple[str, DataFrame]:
+) -> DataFrame:
     """One enrichment run: look up, fetch misses within budget, append, merge.
 
     ``fetch`` takes the films to ask for (``imdb_id``, ``wikidata_id``,
@@ -269,17 +274,38 @@ def enrich_incremental(
     step, such as a join to replies at hand. Without a budget it gets all
     missing films.
 
-    Returns the path of the new cache version and the details table of the
-    movies found so far. A later run starting from that cache version only
-    fetches the movies still missing, so runs resume where the quota stopped.
+    Returns the details table of the movies found so far. A later run over the
+    same ``cache_root`` only fetches the movies still missing, so runs resume
+    where the quota stopped.
     """
-    cache = spark.read.schema(CACHE_SCHEMA).parquet(cache_path) if cache_path else None
-    empty = spark.createDataFrame([], CACHE_SCHEMA)
-    known = cache if cache is not None else empty
+    known = read_cache(spark, cache_root)
     todo = missing_films(movies, known) if budget is None else fetch_order(movies, known, budget)
     log_path = f"{cache_root}/fetched-{uuid.uuid4().hex[:12]}"
     write_parquet(fetch(todo), log_path)
-    merged = merge_cache(cache, spark.read.parquet(log_path))
-    path = write_cache_version(spark, cache_root, merged)
-    new_cache = spark.read.schema(CACHE_SCHEMA).parquet(path)
-    return path, details_from(movies, new_cache)
+    return details_from(movies, update_cache(spark, cache_root, spark.read.parquet(log_path)))
+
+
+def detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film's successive answers of the detail service, with the period that each one held."""
+    return answer_versions(read_detail_replies(spark, data_dir))
+
+
+def answer_versions(replies: DataFrame) -> DataFrame:
+    """One row per film and run of equal answers, in order of fetch time.
+
+    Bodies are reduced to the answer before anything is shuffled, and one
+    shuffle by film serves every step after the copies are dropped.
+    """
+    doc = F.when(F.col("status") == "found", parse_body(F.col("body")))
+    answer = F.struct(
+        "status", split_genres(field(doc, "Genre")).alias("genres"), field(doc, "Plot").alias("plot"), field(doc, "Awards").alias("awards")
+    )
+    rows = with_status(replies).where(F.col("status").isin(CACHEABLE)).select("request_id", "imdb_id", "fetched_at", answer.alias("answer"))
+    in_turn = Window.partitionBy("imdb_id").orderBy("fetched_at", "request_id")
+    begins = ~F.col("answer").eqNullSafe(F.lag("answer").over(in_turn))
+    numbered = rows.dropDuplicates(["request_id"]).withColumn("begins", begins.cast("long")).withColumn("version", F.sum("begins").over(in_turn))
+    versions = numbered.groupBy("imdb_id", "version").agg(
+        F.first("answer").alias("answer"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("replies")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("imdb_id").orderBy("version"))
+    return versions.select("imdb_id", "version", "answer.*", "valid_from", following.alias("valid_to"), "replies")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.models.evaluate import r2
-from reelstat.plans import details, effects, exploration, extraction, preparation, reports, unrated
+from reelstat.plans import catalogue, details, effects, exploration, extraction, preparation, reports, unrated
 from reelstat.sources.tables import AUDIENCE_RATINGS_SCHEMA, DETAIL_REPLIES_SCHEMA, ENTITY_DUMP_SCHEMA
 
 
@@ -227,13 +227,13 @@ def test_enrichment_resumes_after_the_quota(spark, films, tmp_path):
         return partial(details.fetch_replies, fetch=build)
 
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    cache, some = details.enrich_incremental(spark, movies, str(tmp_path / "cache"), client(2, first))
+    some = details.enrich_incremental(spark, movies, str(tmp_path / "cache"), client(2, first))
     assert some.count() == 2
-    cache, every = details.enrich_incremental(spark, movies, str(tmp_path / "cache"), client(9, second), cache_path=cache)
+    every = details.enrich_incremental(spark, movies, str(tmp_path / "cache"), client(9, second))
     asked = [open(log).read().split() for log in (first, second)]
     assert asked[0][0] == "tt1" and len(asked[0]) == 3 and set(asked[1]) == {"tt1", "tt2", "tt3", "tt4"} - set(asked[0][:2])
     assert every.count() == 4
-    ids = spark.read.parquet(cache).select("request_id")
+    ids = details.read_cache(spark, str(tmp_path / "cache")).select("request_id")
     assert ids.distinct().count() == 4
 
 
@@ -241,7 +241,7 @@ def test_enrichment_by_a_join_to_replies_at_hand(spark, films, tmp_path):
     movies = extraction.movies_from_dump(spark, films)
     rows = [(n, f"tt{n}", json.dumps(FOUND)) for n in (1, 3, 4, 9)]
     replies = spark.createDataFrame(rows, "request_id long, imdb_id string, body string").withColumn("fetched_at", F.current_timestamp())
-    _, got = details.enrich_incremental(
+    got = details.enrich_incremental(
         spark, movies, str(tmp_path / "cache"), lambda todo: replies.join(todo, "imdb_id", "left_semi"), budget=None
     )
     assert sorted(r.imdb_id for r in got.collect()) == ["tt1", "tt3", "tt4"]
@@ -260,3 +260,34 @@ def test_every_film_gets_a_rating_from_other_films(spark, films):
 def test_facts_alone_tell_something_about_ratings(spark, data_root):
     got = unrated.predict_unrated_movies(spark, f"{data_root}/sf0.1").where("rated")
     assert r2(got, "actual") > 0.1
+
+
+def test_catalogue_names_everything_and_keeps_every_film(spark, films):
+    got = {r.wikidata_id: r.asDict() for r in catalogue.film_catalogue(spark, films).collect()}
+    assert got.keys() == {"Q1", "Q2", "Q3", "Q4"}
+    assert got["Q1"] == {
+        "wikidata_id": "Q1", "title": "One", "publication_date": dt.date(1969, 12, 31), "genres": ["drama"] * 100, "directors": ["Ann"],
+        "cast": ["Ann", "P2"], "country": None, "language": None, "series": None, "audience_average": 4.0, "critic_average": 7.0,
+        "plot": "p", "awards": FOUND["Awards"],
+    }
+    two, three = got["Q2"], got["Q3"]
+    assert two["genres"] == ["G2"] * 4 + ["rare", "drama"] and (two["country"], two["language"], two["cast"]) == ("Q183", "Q150", None)
+    assert (two["audience_average"], two["critic_average"], two["awards"]) == (2.5, 5.0, None)
+    assert (three["title"], three["plot"]) == ("Same", None)
+
+
+def test_history_has_a_version_for_every_change_of_answer(spark):
+    # Made-up replies: one logged twice, one of another kind between equal ones, and an answer that comes back.
+    gone, limit = ('{"Response": "False", "Error": "%s"}' % e for e in ("Error getting data.", "Request limit reached!"))
+    war, drama = json.dumps(FOUND), json.dumps(FOUND | {"Genre": "Drama", "Plot": None})
+    bodies = [war, war, limit, war, drama, gone, gone, war]
+    rows = [(n, "tt1", NOW + dt.timedelta(hours=n), b) for n, b in enumerate(bodies)]
+    log = spark.createDataFrame([rows[0], *reversed(rows), (9, "tt2", NOW, gone)], DETAIL_REPLIES_SCHEMA)
+    got = {(r.imdb_id, r.version): r for r in details.answer_versions(log).collect()}
+    hours = [0, 4, 5, 7, None]
+    times = [h if h is None else NOW + dt.timedelta(hours=h) for h in hours]
+    answers = [("found", ["Drama", "War"], 3), ("found", ["Drama"], 1), ("not_found", None, 2), ("found", ["Drama", "War"], 1)]
+    assert len(got) == 5 and got["tt2", 1].replies == 1
+    for n, (status, genres, replies) in enumerate(answers):
+        row = got["tt1", n + 1]
+        assert (row.status, row.genres, row.replies, row.valid_from, row.valid_to) == (status, genres, replies, times[n], times[n + 1])
