@@ -57,19 +57,18 @@ def upsert(
     Keys are not null, and no two of ``rows`` share one.
     """
     bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
-    rows = rows.persist()
-    try:
-        changed = rows.select(*keys)
-        if deletes is not None:
-            changed = changed.unionByName(deletes.select(*keys))
-        touched = {r.bucket for r in changed.select(bucket).distinct().collect()}
-        held = _manifest(spark, root, latest_version(spark, root, before=version))
-        current = _rows(spark, root, schema, {b: v for b, v in held.items() if b in touched})
-        new = current.join(changed, keys, "left_anti").select(*rows.columns).unionByName(rows).select("*", bucket)
-        # Balanced parts: few files for small buckets, several tasks for large ones.
-        new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/v={version}/data")
-    finally:
-        rows.unpersist()
+    # Written once and read back: a stream's rows come out of its state a single time.
+    rows.write.mode("overwrite").parquet(f"{root}/v={version}/changes")
+    rows = spark.read.schema(schema).parquet(f"{root}/v={version}/changes")
+    changed = rows.select(*keys)
+    if deletes is not None:
+        changed = changed.unionByName(deletes.select(*keys))
+    touched = {r.bucket for r in changed.select(bucket).distinct().collect()}
+    held = _manifest(spark, root, latest_version(spark, root, before=version))
+    current = _rows(spark, root, schema, {b: v for b, v in held.items() if b in touched})
+    new = current.join(changed, keys, "left_anti").unionByName(rows).select("*", bucket)
+    # Balanced parts: few files for small buckets, several tasks for large ones.
+    new.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{root}/v={version}/data")
     written = {int(n.removeprefix("bucket=")) for n in _names(spark, f"{root}/v={version}/data") if n.startswith("bucket=")}
     manifest = {b: v for b, v in held.items() if b not in touched} | dict.fromkeys(written, version)
     listed = spark.createDataFrame(sorted(manifest.items()), "bucket int, version long")
