@@ -75,11 +75,12 @@ def test_only_useful_features_matter_when_shuffled(spark):
 @pytest.fixture
 def compared(monkeypatch):
     """Counts the pairs of rows that searches compare, and the candidates that leave their tasks."""
-    search, counts = neighbors.tile_candidates, {"pairs": 0, "candidates": 0}
+    search, counts = neighbors.tile_candidates, {"pairs": 0, "candidates": 0, "sent": 0}
 
     def counted(train, query, *options):
         rows = train.groupBy("_g").agg(F.count("*").alias("n"))
         counts["pairs"] += query.join(rows, "_g").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        counts["sent"] += query.count()
         found = search(train, query, *options)
         counts["candidates"] += found.count()
         return found
@@ -122,6 +123,13 @@ def test_approximate_search_compares_a_falling_share_of_pairs(spark, compared):
     assert shares[1] < 0.7 * shares[0] < 0.5
 
 
+def test_approximate_search_sends_a_row_once_to_each_cell(spark, compared):
+    points = np.random.default_rng(5).normal(size=(4000, 6))
+    assert _searched(spark, approx_candidates, points, 200) >= 0.9
+    # Of 15 cells the nearest six are visited.
+    assert compared["sent"] == 200 * 6
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_approximate_search_finds_nine_tenths_of_the_neighbours_of_films(spark, data_root, size):
     design = design_from_tables(spark, f"{data_root}/{size}")
