@@ -130,6 +130,14 @@ def test_approximate_search_sends_a_row_once_to_each_cell(spark, compared):
     assert compared["sent"] == 200 * 6
 
 
+def test_exact_search_sends_a_row_to_a_bounded_number_of_rings(spark, compared, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 16)
+    # In so many dimensions nearly no ring can be skipped.
+    points = np.random.default_rng(6).normal(size=(3000, 20))
+    assert _searched(spark, exact_candidates, points, 100) == 1.0
+    assert compared["sent"] <= 100 * (1 + 32 * neighbors.RINGS)
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_approximate_search_finds_nine_tenths_of_the_neighbours_of_films(spark, data_root, size):
     design = design_from_tables(spark, f"{data_root}/{size}")
