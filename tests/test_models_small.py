@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from reelstat.models import neighbors, networks
-from reelstat.models.boosting import fit_boosted
+from reelstat.models.boosting import fit_boosted, fit_tree
 from reelstat.models.lbfgs import distributed_objective
 from reelstat.models.neighbors import approx_candidates, approx_knn_predict, exact_candidates, knn_predict
 from reelstat.plans.modeling import Design, design_from_tables, feature_importance_of
@@ -24,6 +24,17 @@ def test_every_tree_is_added_with_the_learning_rate(spark):
         assert all(abs(found[x] - (y + (4.0 - y) * 0.9**trees)) < 1e-6 for x, y in labels.items())
 
 
+def test_a_tree_is_fitted_in_no_more_tasks_than_there_are_slots(spark):
+    context = spark.sparkContext
+    rows = spark.createDataFrame(context.parallelize([(float(x), float(x % 7)) for x in range(96)], 48), "x double, label double")
+    context.setJobGroup("one tree", "one tree")
+    model = fit_tree(rows.select(array_to_vector(F.array("x")).alias("features"), "label"))
+    status = context.statusTracker()
+    stages = [status.getStageInfo(i) for job in status.getJobIdsForGroup("one tree") for i in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= context.defaultParallelism
+    assert model.depth > 2
+
+
 def test_equal_training_rows_all_count_as_neighbours(spark):
     rows = [([1.0], 1.0)] * 3 + [([1.5], 9.0)]
     train = spark.createDataFrame(rows, "x array<double>, y double")
