@@ -30,12 +30,9 @@ def start_entity_extract(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            parse_entities(batch).write.mode("overwrite").parquet(f"{table_dir}/entities/batch={batch_id}")
-            quarantine_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        # The lines are read from their files for either table: kept in memory, they are many times as large.
+        parse_entities(batch).write.mode("overwrite").parquet(f"{table_dir}/entities/batch={batch_id}")
+        quarantine_lines(batch).write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
 
     return (
         dump_lines(spark, source_dir, files_per_batch)

@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark import StorageLevel
+
 from reelstat.streaming import dump_stream
 from reelstat.streaming.tables import read_latest, upsert
 
@@ -46,3 +48,20 @@ def test_a_changed_film_line_replaces_its_row(spark, tmp_path):
         query.processAllAvailable()
         query.stop()
         assert [r.label for r in dump_stream.read_movie_stream_table(spark, table).collect()] == [label]
+
+
+def test_arriving_lines_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
+    source, table, progress = (str(tmp_path / n) for n in ("source", "table", "progress"))
+    # Made-up lines, one of them cut short.
+    lines = ["[", '{"type":"item","id":"Q1","labels":{},"claims":[],"sitelinks":{}},', '{"type":"item","id":"Q2","lab', "]"]
+    spark.createDataFrame(list(enumerate(lines)), "line_id long, line string").write.parquet(source)
+    levels = []
+    for name in ("parse_entities", "quarantine_lines"):
+        job = getattr(dump_stream, name)
+        monkeypatch.setattr(dump_stream, name, lambda batch, job=job: levels.append(batch.storageLevel) or job(batch))
+    query = dump_stream.start_entity_extract(spark, source, table, progress, 100)
+    query.processAllAvailable()
+    query.stop()
+    assert levels == [StorageLevel.NONE] * 2
+    assert [r.id for r in dump_stream.read_entity_stream_table(spark, table).collect()] == ["Q1"]
+    assert spark.read.parquet(f"{table}/quarantine").count() == 1
