@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelstat.plans.extraction import MOVIE_COLUMNS, MOVIE_SCHEMA, movie_table, parse_entities, quarantine_lines
+from reelstat.plans.extraction import MOVIE_COLUMNS, MOVIE_SCHEMA, SLIM_COLUMNS, movie_table, parse_entities, quarantine_lines
 from reelstat.sources.tables import ENTITY_DUMP_SCHEMA
 from reelstat.streaming.tables import read_latest, upsert
 
@@ -56,7 +56,7 @@ def start_movie_upsert(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        films = movie_table(parse_entities(batch)).select(*MOVIE_COLUMNS)
+        films = movie_table(parse_entities(batch, SLIM_COLUMNS)).select(*MOVIE_COLUMNS)
         upsert(spark, table_dir, MOVIE_SCHEMA, ["wikidata_id"], films, batch_id)
 
     return (

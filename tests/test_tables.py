@@ -65,3 +65,14 @@ def test_arriving_lines_are_not_kept_in_memory(spark, tmp_path, monkeypatch):
     assert levels == [StorageLevel.NONE] * 2
     assert [r.id for r in dump_stream.read_entity_stream_table(spark, table).collect()] == ["Q1"]
     assert spark.read.parquet(f"{table}/quarantine").count() == 1
+
+
+def test_film_batches_parse_only_what_the_film_table_holds(spark, tmp_path, monkeypatch):
+    source, table, progress = (str(tmp_path / n) for n in ("source", "table", "progress"))
+    spark.createDataFrame([(0, "["), (1, "]")], "line_id long, line string").write.parquet(source)
+    parsed, films = [], dump_stream.movie_table
+    monkeypatch.setattr(dump_stream, "movie_table", lambda entities: parsed.extend(entities.columns) or films(entities))
+    query = dump_stream.start_movie_upsert(spark, source, table, progress, 100)
+    query.processAllAvailable()
+    query.stop()
+    assert "genre" in parsed and not {"film_editor", "composer", "voice_actor"} & set(parsed)
